@@ -74,26 +74,43 @@ def _closing(sql: str, open_at: int) -> int:
 
 
 def expand_aggregates(sql: str, macros: Mapping[str, AggregateMacro]) -> str:
-    """Replace each call of a named aggregate by its built-in expression."""
+    """Replace each call of a named aggregate by its built-in expression.
+
+    Calls inside quoted strings or identifiers are left alone.
+    """
     if not macros:
         return sql
     pattern = re.compile(r"\b(" + "|".join(re.escape(n) for n in macros) + r")\s*\(", re.IGNORECASE)
     lookup = {n.lower(): m for n, m in macros.items()}
-    out, pos = [], 0
-    while True:
-        match = pattern.search(sql, pos)
-        if not match:
-            out.append(sql[pos:])
-            return "".join(out)
+    out, pos, i, quote = [], 0, 0, None
+    while i < len(sql):
+        ch = sql[i]
+        if quote:
+            if ch == "\\":
+                i += 1
+            elif ch == quote:
+                quote = None
+            i += 1
+            continue
+        if ch in "'\"`":
+            quote = ch
+            i += 1
+            continue
+        match = pattern.match(sql, i)
+        if not match or (i > 0 and (sql[i - 1].isalnum() or sql[i - 1] == "_")):
+            i += 1
+            continue
         macro = lookup[match.group(1).lower()]
         open_at = match.end() - 1
         close = _closing(sql, open_at)
         args = [expand_aggregates(a, macros) for a in _split_args(sql[open_at + 1 : close])]
         if len(args) != macro.arity:
             raise ValueError(f"{macro.name} takes {macro.arity} arguments, got {len(args)}")
-        out.append(sql[pos : match.start()])
+        out.append(sql[pos:i])
         out.append("(" + macro.expand(args) + ")")
-        pos = close + 1
+        pos = i = close + 1
+    out.append(sql[pos:])
+    return "".join(out)
 
 
 def sum_product_macro(name: str = "sum_product") -> AggregateMacro:

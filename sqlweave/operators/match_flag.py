@@ -102,12 +102,12 @@ def match_flag(
         )
         small = F.broadcast(small)
         joined = a.join(small, _null_safe(a, small, keys, names), "left")
-        present = small["__in"].isNotNull()
+        present = F.col("__in").isNotNull()
         is_hit = present if ship_matched else ~present
     else:
-        right = marked.select(*[F.col(k).alias(n) for k, n in zip(keys, names)], F.col(HIT))
+        right = marked.select(*[F.col(k).alias(n) for k, n in zip(keys, names)], F.col(HIT).alias("__rhit"))
         joined = a.join(right, _null_safe(a, right, keys, names), "left")
-        is_hit = F.coalesce(right[HIT], F.lit(False))
+        is_hit = F.coalesce(F.col("__rhit"), F.lit(False))
     out = joined.select(*[a[c] for c in a.columns], F.when(is_hit, 1).otherwise(0).cast("int").alias(flag))
     plan = MatchPlan(n_matched + n_unmatched, n_matched, n_unmatched, side, fits)
     return out, plan
