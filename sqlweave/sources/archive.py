@@ -1,13 +1,19 @@
 """tar.gz files expanded to one row per regular member, in memory on the executors.
 
 Input rows follow Spark's ``binaryFile`` listing (``path``, ``content``, ...),
-so ``archive_scan`` reads a folder of archives directly. Each archive is
-decompressed in full first, which checks the gzip CRC and length, and then
-walked member by member; any damage anywhere (a truncated stream, a bad
-header, a member shorter than its header says, junk after the end marker)
-skips the whole file, or fails the task when asked to. Nothing is written to
-disk. An archive cannot be split, so each file is one task's unit of work;
-output is yielded in small batches to keep Arrow buffers bounded.
+so ``archive_scan`` reads a folder of archives directly. Each archive is read
+twice as a stream, never extracted to disk and never decompressed whole:
+
+1. a checking pass reads every member to the end of the gzip stream, which
+   verifies the gzip CRC and length, each member's size and the tar end
+   marker with nothing but zero padding after it;
+2. only an archive that passes is read again, member by member, and its
+   rows are yielded in small batches.
+
+Any damage anywhere skips the whole file, or fails the task when asked to.
+Memory holds the compressed file and one member at a time. An archive
+cannot be split, so each file is one task's unit of work; ``binaryFile``
+packs files into partitions of about ``spark.sql.files.maxPartitionBytes``.
 """
 
 from __future__ import annotations
@@ -23,54 +29,91 @@ from pyspark.sql import DataFrame, SparkSession
 OUTPUT_SCHEMA = "file_name_ string, content_ string"
 BATCH_ROWS = 256
 BLOCK = 512
+CHUNK = 1 << 20
 
 
 class DamagedArchive(ValueError):
     """A file is not a complete, readable tar.gz archive."""
 
 
-def archive_members(data: bytes) -> list[tuple[str, str]]:
-    """Regular members of a tar.gz held in memory, decoded as UTF-8 with U+FFFD.
-
-    Raises ``DamagedArchive`` unless the whole file reads cleanly.
+def _read_member(tar: tarfile.TarFile, member: tarfile.TarInfo, keep: bool) -> bytes:
+    handle = tar.extractfile(member)
+    if handle is None:
+        raise DamagedArchive(f"member {member.name} has no data")
+    parts, size = [], 0
+    while True:
+        chunk = handle.read(CHUNK)
+        if not chunk:
+            break
+        size += len(chunk)
+        if keep:
+            parts.append(chunk)
+    if size != member.size:
+        raise DamagedArchive(f"member {member.name} is cut off")
+    return b"".join(parts)
+
+
+def _members(data: bytes, keep: bool) -> Iterator[tuple[str, str]]:
+    """Stream the regular members; with ``keep`` decode their contents, else only check them.
+
+    The tar reader runs over a streaming gzip reader and only ever seeks
+    forward, so nothing is decompressed twice within a pass.
     """
     try:
-        raw = gzip.decompress(data)
-    except (OSError, EOFError, ValueError, gzip.BadGzipFile) as exc:
-        raise DamagedArchive(f"not a complete gzip stream: {exc}") from exc
-    out: list[tuple[str, str]] = []
-    try:
-        with tarfile.open(fileobj=io.BytesIO(raw), mode="r:") as tar:
-            for member in tar:
-                if member.isdir():
-                    continue
-                if not member.isfile():
-                    continue
-                handle = tar.extractfile(member)
-                body = handle.read() if handle is not None else b""
-                if len(body) != member.size:
-                    raise DamagedArchive(f"member {member.name} is cut off")
-                out.append((member.name, body.decode("utf-8", errors="replace")))
-            end = tar.offset
-    except (tarfile.TarError, EOFError, OSError) as exc:
-        raise DamagedArchive(f"bad tar data: {exc}") from exc
-    rest = raw[end:]
-    if len(rest) < BLOCK or rest.strip(b"\0"):
-        raise DamagedArchive("tar end marker missing or followed by other data")
-    return out
+        with gzip.GzipFile(fileobj=io.BytesIO(data), mode="rb") as gz:
+            with tarfile.open(fileobj=gz, mode="r:") as tar:
+                for member in tar:
+                    if not member.isfile():
+                        continue
+                    body = _read_member(tar, member, keep)
+                    yield member.name, (body.decode("utf-8", errors="replace") if keep else "")
+                end = tar.offset
+            gz.seek(end)
+            padding = 0
+            while True:
+                chunk = gz.read(CHUNK)
+                if not chunk:
+                    break
+                if chunk.strip(b"\0"):
+                    raise DamagedArchive("data after the tar end marker")
+                padding += len(chunk)
+            if padding < BLOCK:
+                raise DamagedArchive("tar end marker missing")
+    except DamagedArchive:
+        raise
+    except (tarfile.TarError, EOFError, OSError, ValueError, gzip.BadGzipFile) as exc:
+        raise DamagedArchive(f"bad archive: {exc}") from exc
+
+
+def check_archive(data: bytes) -> None:
+    """Raise ``DamagedArchive`` unless the whole file reads cleanly."""
+    for _ in _members(data, keep=False):
+        pass
+
+
+def iter_members(data: bytes) -> Iterator[tuple[str, str]]:
+    """Regular members of a checked archive, decoded as UTF-8 with U+FFFD."""
+    return _members(data, keep=True)
+
+
+def archive_members(data: bytes) -> list[tuple[str, str]]:
+    """Regular members of a tar.gz held in memory; raises ``DamagedArchive`` unless it is whole."""
+    check_archive(data)
+    return list(iter_members(data))
 
 
 def _expand(batches: Iterator[pd.DataFrame], fail_on_error: bool) -> Iterator[pd.DataFrame]:
     buffer: list[tuple[str, str]] = []
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
+            data = bytes(content)
             try:
-                members = archive_members(bytes(content))
+                check_archive(data)
             except DamagedArchive as exc:
                 if fail_on_error:
                     raise DamagedArchive(f"{path}: {exc}") from exc
                 continue
-            for member in members:
+            for member in iter_members(data):
                 buffer.append(member)
                 if len(buffer) >= BATCH_ROWS:
                     yield pd.DataFrame(buffer, columns=["file_name_", "content_"])
