@@ -11,12 +11,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str | None:
+def result_sql(name: str) -> str | None:
     """The DuckDB statement of job ``name``'s result, or None."""
     path = resources.files(__name__) / f"{name}.sql"
     return path.read_text() if path.is_file() else None
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     """Names of the jobs that have a DuckDB statement."""
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
