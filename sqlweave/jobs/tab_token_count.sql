@@ -5,3 +5,4 @@ kept AS (
                                  len(parts) + 1) + 1) END AS tokens
   FROM split)
 SELECT token, count(*) AS n FROM (SELECT unnest(tokens) AS token FROM kept) GROUP BY token
+ORDER BY n DESC, token
