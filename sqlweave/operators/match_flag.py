@@ -12,9 +12,12 @@ so its rows are never shuffled by key and never multiplied:
    ships unmatched) when its size is proven under the broadcast limits; A is
    then flagged by a map-side broadcast join against distinct keys, which
    neither drops nor duplicates rows.
-4. When even the smaller set is too large to ship, A joins the marked key set
-   with a shuffle join; keys are distinct, so rows are still not multiplied,
-   and AQE splits the hot key's partition.
+4. When even the smaller set is too large to ship, the hot keys (those with
+   at least 1/``max_hot_keys`` of A's rows, so at most ``max_hot_keys`` of
+   them) are shipped instead, and the other keys are joined with a shuffle
+   join. Rows of hot keys are routed on salted join keys that match nothing,
+   so they spread over all shuffle partitions instead of landing in one
+   task. Keys are distinct on the right side, so rows are never multiplied.
 
 Keys compare exactly and NULL equals NULL, as set operations do.
 """
@@ -30,6 +33,11 @@ from pyspark.sql import functions as F
 from sqlweave.operators.broadcast import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS
 
 HIT = "__hit"
+ROWS = "__rows"
+# Hot keys shipped on the shuffle path: at most this many keys.
+MAX_HOT_KEYS = 10_000
+# Salt values that spread the rows of one hot key over the shuffle.
+SALTS = 1024
 
 
 @dataclass(frozen=True)
@@ -51,16 +59,20 @@ def _null_safe(left: DataFrame, right: DataFrame, keys: list[str], right_names:
 
 
 def mark_keys(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
-    """Distinct keys of ``a``, each with ``__hit`` true when it occurs in ``b`` (NULL-safe)."""
-    u = a.select(*keys).distinct()
+    """Distinct keys of ``a`` with their row count ``__rows`` and ``__hit`` true when in ``b``.
+
+    Keys compare NULL-safe. Counting is a mergeable aggregate, so a hot key
+    is combined map-side.
+    """
+    u = a.groupBy(*keys).agg(F.count(F.lit(1)).alias(ROWS))
     names = [f"__b{i}" for i in range(len(keys))]
     bk = b.select(*[F.col(k).alias(n) for k, n in zip(keys, names)]).distinct().withColumn(HIT, F.lit(True))
     marked = u.join(bk, _null_safe(u, bk, keys, names), "left")
-    return marked.select(*[u[k] for k in keys], F.coalesce(bk[HIT], F.lit(False)).alias(HIT))
+    return marked.select(*[u[k] for k in keys], u[ROWS], F.coalesce(bk[HIT], F.lit(False)).alias(HIT))
 
 
-def side_sizes(marked: DataFrame, keys: list[str]) -> tuple[int, int, int, int]:
-    """Counts and approximate key bytes of the matched and unmatched sets."""
+def side_sizes(marked: DataFrame, keys: list[str]) -> tuple[int, int, int, int, int]:
+    """Counts and approximate key bytes of the matched and unmatched sets, and A's row count."""
     width = reduce(
         lambda acc, c: acc + c,
         [F.coalesce(F.octet_length(F.col(k).cast("string")), F.lit(0)) + 8 for k in keys],
@@ -71,8 +83,9 @@ def side_sizes(marked: DataFrame, keys: list[str]) -> tuple[int, int, int, int]:
         F.count(F.when(~hit, 1)).alias("u"),
         F.coalesce(F.sum(F.when(hit, width)), F.lit(0)).alias("mb"),
         F.coalesce(F.sum(F.when(~hit, width)), F.lit(0)).alias("ub"),
+        F.coalesce(F.sum(ROWS), F.lit(0)).alias("rows"),
     ).first()
-    return int(row["m"]), int(row["u"]), int(row["mb"]), int(row["ub"])
+    return int(row["m"]), int(row["u"]), int(row["mb"]), int(row["ub"]), int(row["rows"])
 
 
 def match_flag(
@@ -82,6 +95,7 @@ def match_flag(
     flag: str = "is_joined",
     max_rows: int = MAX_BROADCAST_ROWS,
     max_bytes: int = MAX_BROADCAST_BYTES,
+    max_hot_keys: int = MAX_HOT_KEYS,
 ) -> tuple[DataFrame, MatchPlan]:
     """Add ``flag`` = 1 to each row of ``a`` whose keys occur in ``b``, else 0.
 
@@ -90,7 +104,7 @@ def match_flag(
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     marked = mark_keys(a, b, keys).checkpoint(eager=True)
-    n_matched, n_unmatched, matched_bytes, unmatched_bytes = side_sizes(marked, keys)
+    n_matched, n_unmatched, matched_bytes, unmatched_bytes, total_rows = side_sizes(marked, keys)
     ship_matched = n_matched < n_unmatched
     side = "matched" if ship_matched else "unmatched"
     rows, size = (n_matched, matched_bytes) if ship_matched else (n_unmatched, unmatched_bytes)
@@ -105,14 +119,36 @@ def match_flag(
         present = F.col("__in").isNotNull()
         is_hit = present if ship_matched else ~present
     else:
-        right = marked.select(*[F.col(k).alias(n) for k, n in zip(keys, names)], F.col(HIT).alias("__rhit"))
-        joined = a.join(right, _null_safe(a, right, keys, names), "left")
-        is_hit = F.coalesce(F.col("__rhit"), F.lit(False))
+        joined, is_hit = _salted_join(a, marked, keys, names, total_rows, max_hot_keys)
     out = joined.select(*[a[c] for c in a.columns], F.when(is_hit, 1).otherwise(0).cast("int").alias(flag))
     plan = MatchPlan(n_matched + n_unmatched, n_matched, n_unmatched, side, fits)
     return out, plan
 
 
+def _salted_join(
+    a: DataFrame, marked: DataFrame, keys: list[str], names: list[str], total_rows: int, max_hot_keys: int
+) -> tuple[DataFrame, Column]:
+    """Shuffle-join path: ship the hot keys, salt their rows, shuffle-join the rest."""
+    hot_cut = max(1, -(-total_rows // max(1, max_hot_keys)))
+    hot_names = [f"__h{i}" for i in range(len(keys))]
+    hot = F.broadcast(
+        marked.where(F.col(ROWS) >= hot_cut).select(
+            *[F.col(k).alias(n) for k, n in zip(keys, hot_names)], F.col(HIT).alias("__hot_hit")
+        )
+    )
+    cold = marked.where(F.col(ROWS) < hot_cut).select(
+        *[F.col(k).alias(n) for k, n in zip(keys, names)], F.col(HIT).alias("__cold_hit"),
+        F.lit(0).alias("__cold_route"),
+    )
+    step = a.join(hot, _null_safe(a, hot, keys, hot_names), "left")
+    is_hot = F.col("__hot_hit").isNotNull()
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in a.columns]), F.lit(SALTS)).cast("int")
+    routed = step.withColumn("__route", F.when(is_hot, -1 - salt).otherwise(F.lit(0)))
+    cond = _null_safe(routed, cold, keys, names) & (routed["__route"] == cold["__cold_route"])
+    joined = routed.join(cold, cond, "left")
+    return joined, F.coalesce(F.col("__hot_hit"), F.col("__cold_hit"), F.lit(False))
+
+
 def flag_side_sizes(a: DataFrame, b: DataFrame, group: str, key: str) -> DataFrame:
     """Per value of ``group``: sizes of A's matched and unmatched key sets and the side to ship.
 

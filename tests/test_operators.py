@@ -32,12 +32,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("b_keys,side,flags", CASES)
-@pytest.mark.parametrize("max_rows", [2_000_000, -1])
-def test_match_flag_both_branches(spark, b_keys, side, flags, max_rows):
+@pytest.mark.parametrize("max_rows,max_hot_keys", [(2_000_000, 10_000), (-1, 10_000), (-1, 2)])
+def test_match_flag_both_branches(spark, b_keys, side, flags, max_rows, max_hot_keys):
     a = spark.createDataFrame([(i, k, f"payload{i}", "d") for i, k in enumerate(A_KEYS)],
                               "pos int, join_key_ string, payload string, dt string")
     b = spark.createDataFrame([(k, "d") for k in b_keys], "join_key_ string, dt string")
-    out, plan = mf.match_flag(a, b, ["join_key_"], "fillIfJoined", max_rows=max_rows)
+    out, plan = mf.match_flag(a, b, ["join_key_"], "fillIfJoined", max_rows=max_rows, max_hot_keys=max_hot_keys)
     rows = sorted(out.collect(), key=lambda r: r.pos)
     assert [r.fillIfJoined for r in rows] == flags
     assert [r.payload for r in rows] == [f"payload{i}" for i in range(len(A_KEYS))]
@@ -54,6 +54,18 @@ def test_match_flag_ships_keys_by_broadcast(spark):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
+def test_match_flag_shuffle_path_spreads_a_hot_key(spark):
+    rows = [(i, "hot" if i % 3 else f"k{i}") for i in range(300)]
+    a = spark.createDataFrame(rows, "pos int, join_key_ string")
+    b = spark.createDataFrame([("hot",), ("k3",), (None,)], "join_key_ string")
+    out, plan = mf.match_flag(a, b, ["join_key_"], max_rows=-1, max_hot_keys=4)
+    assert not plan.broadcast
+    got = {r.pos: r.is_joined for r in out.collect()}
+    assert got == {i: int(k in ("hot", "k3")) for i, k in rows}
+    executed = out._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in executed and "SortMergeJoin" in executed or "ShuffledHashJoin" in executed
+
+
 def test_semi_and_anti_split_rows_exactly(spark):
     a = spark.createDataFrame([(1, "k", "d1"), (1, "k", "d1"), (2, None, "d1"), (3, "k", "d2")],
                               "log_id int, join_key_ string, dt string")
