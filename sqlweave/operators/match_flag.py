@@ -58,16 +58,21 @@ def _null_safe(left: DataFrame, right: DataFrame, keys: list[str], right_names:
     )
 
 
-def mark_keys(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
+def mark_keys(a: DataFrame, b: DataFrame, keys: list[str], null_safe: bool = True) -> DataFrame:
     """Distinct keys of ``a`` with their row count ``__rows`` and ``__hit`` true when in ``b``.
 
-    Keys compare NULL-safe. Counting is a mergeable aggregate, so a hot key
-    is combined map-side.
+    With ``null_safe`` a NULL key matches a NULL in ``b``; without it a NULL
+    never matches. Counting is a mergeable aggregate, so a hot key is
+    combined map-side.
     """
     u = a.groupBy(*keys).agg(F.count(F.lit(1)).alias(ROWS))
     names = [f"__b{i}" for i in range(len(keys))]
     bk = b.select(*[F.col(k).alias(n) for k, n in zip(keys, names)]).distinct().withColumn(HIT, F.lit(True))
-    marked = u.join(bk, _null_safe(u, bk, keys, names), "left")
+    if null_safe:
+        cond = _null_safe(u, bk, keys, names)
+    else:
+        cond = reduce(lambda acc, c: acc & c, [u[k] == bk[n] for k, n in zip(keys, names)])
+    marked = u.join(bk, cond, "left")
     return marked.select(*[u[k] for k in keys], u[ROWS], F.coalesce(bk[HIT], F.lit(False)).alias(HIT))
 
 
@@ -96,14 +101,16 @@ def match_flag(
     max_rows: int = MAX_BROADCAST_ROWS,
     max_bytes: int = MAX_BROADCAST_BYTES,
     max_hot_keys: int = MAX_HOT_KEYS,
+    null_safe: bool = True,
 ) -> tuple[DataFrame, MatchPlan]:
     """Add ``flag`` = 1 to each row of ``a`` whose keys occur in ``b``, else 0.
 
     Returns the flagged frame (same rows as ``a``, in number and content)
-    and the plan that was chosen.
+    and the plan that was chosen. ``null_safe=False`` makes NULL keys never
+    match, as in an equality join.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    marked = mark_keys(a, b, keys).checkpoint(eager=True)
+    marked = mark_keys(a, b, keys, null_safe).checkpoint(eager=True)
     n_matched, n_unmatched, matched_bytes, unmatched_bytes, total_rows = side_sizes(marked, keys)
     ship_matched = n_matched < n_unmatched
     side = "matched" if ship_matched else "unmatched"

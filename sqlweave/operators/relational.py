@@ -5,31 +5,41 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sqlweave.operators.broadcast import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, checked_broadcast
+from sqlweave.operators.broadcast import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, measure
+from sqlweave.operators.match_flag import match_flag
 
+FLAG = "__in_b"
 
-def shipped_keys(
-    b: DataFrame, keys: list[str], max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
-    """Distinct keys of ``b``, hinted for broadcast when their measured size fits.
 
-    The key set is checkpointed first so that measuring it and joining
-    against it read the same files instead of computing it twice.
+def _filter_join(a: DataFrame, b: DataFrame, keys: list[str], keep: int, how: str,
+                 max_rows: int, max_bytes: int) -> DataFrame:
+    """Semi (``keep`` = 1) or anti (``keep`` = 0) join of ``a`` against the keys of ``b``.
+
+    The distinct keys of ``b`` are checkpointed and measured. When they fit,
+    they are shipped to every task and ``a`` is filtered map-side in one
+    pass. Otherwise ``a`` is flagged by the skew-safe match flag (hot keys
+    shipped, their rows salted) and filtered on the flag, so a key holding a
+    third of ``a`` never lands in one task. NULL keys never match.
     """
     small = b.select(*keys).distinct().checkpoint(eager=True)
-    hinted, _ = checked_broadcast(small, max_rows, max_bytes)
-    return hinted
+    if measure(small).fits(max_rows, max_bytes):
+        return a.join(F.broadcast(small), on=keys, how=how)
+    flagged, _ = match_flag(a, small, keys, FLAG, max_rows, max_bytes, null_safe=False)
+    return flagged.where(F.col(FLAG) == keep).drop(FLAG)
 
 
-def semi_join(a: DataFrame, b: DataFrame, keys: list[str], **limits) -> DataFrame:
-    """Rows of ``a`` whose keys occur in ``b``, each kept once; NULL keys never match."""
-    return a.join(shipped_keys(b, keys, **limits), on=keys, how="left_semi")
+def semi_join(a: DataFrame, b: DataFrame, keys: list[str], max_rows: int = MAX_BROADCAST_ROWS,
+              max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Rows of ``a`` whose keys occur in ``b``, each kept as often as it occurs; NULL keys never match."""
+    return _filter_join(a, b, keys, 1, "left_semi", max_rows, max_bytes)
 
 
-def anti_join(a: DataFrame, b: DataFrame, keys: list[str], **limits) -> DataFrame:
+def anti_join(a: DataFrame, b: DataFrame, keys: list[str], max_rows: int = MAX_BROADCAST_ROWS,
+              max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Rows of ``a`` whose keys do not occur in ``b``; NULL keys never match, so they stay."""
-    return a.join(shipped_keys(b, keys, **limits), on=keys, how="left_anti")
+    return _filter_join(a, b, keys, 0, "left_anti", max_rows, max_bytes)
 
 
 def union_by_position(frames: list[DataFrame], name: str | None = None) -> DataFrame:

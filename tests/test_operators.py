@@ -66,12 +66,14 @@ def test_match_flag_shuffle_path_spreads_a_hot_key(spark):
     assert "BroadcastHashJoin" in executed and "SortMergeJoin" in executed or "ShuffledHashJoin" in executed
 
 
-def test_semi_and_anti_split_rows_exactly(spark):
+@pytest.mark.parametrize("max_rows", [2_000_000, -1])
+def test_semi_and_anti_split_rows_exactly(spark, max_rows):
     a = spark.createDataFrame([(1, "k", "d1"), (1, "k", "d1"), (2, None, "d1"), (3, "k", "d2")],
                               "log_id int, join_key_ string, dt string")
     b = spark.createDataFrame([("k", "d1"), ("k", "d1"), (None, "d1")], "join_key_ string, dt string")
-    semi = sorted(r.log_id for r in relational.semi_join(a, b, ["dt", "join_key_"]).collect())
-    anti = sorted(r.log_id for r in relational.anti_join(a, b, ["dt", "join_key_"]).collect())
+    keys = ["dt", "join_key_"]
+    semi = sorted(r.log_id for r in relational.semi_join(a, b, keys, max_rows=max_rows).collect())
+    anti = sorted(r.log_id for r in relational.anti_join(a, b, keys, max_rows=max_rows).collect())
     assert semi == [1, 1]
     assert anti == [2, 3]
 
