@@ -39,9 +39,16 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "sqlwe
     return spark
 
 
+def _context_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The checkpoint folder the session names, or None."""
-    value = spark.sparkContext.getCheckpointDir()
+    value = _context_dir(spark)
     if value:
         return value
     value = spark.conf.get(CHECKPOINT_CONF, None)
@@ -57,9 +64,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """
     value = checkpoint_dir(spark)
     if value:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(value)
-        return spark.sparkContext.getCheckpointDir() or value
+        try:
+            if not spark.sparkContext.getCheckpointDir():
+                spark.sparkContext.setCheckpointDir(value)
+        except Exception:
+            return value
+        return _context_dir(spark) or value
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(
