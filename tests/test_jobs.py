@@ -6,6 +6,7 @@ import gzip
 import io
 import tarfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from sqlweave.jobs import clicks, scores, text
@@ -32,8 +33,9 @@ def test_approx_key_counts_ignore_repeats_and_order(spark, sf001):
     assert base == again
 
 
-def test_spread_sample_matches_brute_force(spark, sf001):
-    got = {r.stratum: r.log_id for r in clicks.spread_sample(spark, sf001).collect()}
+@pytest.mark.parametrize("method", ["select", "rank"])
+def test_spread_sample_matches_brute_force(spark, sf001, method):
+    got = {r.stratum: r.log_id for r in clicks.spread_sample(spark, sf001, method=method).collect()}
     rows = clicks.clicks(spark, sf001).select("log_id", F.xxhash64(F.lit(42), "log_id").alias("h")).collect()
     ordered = sorted((r.log_id, r.h) for r in rows)
     total, n = len(ordered), 20

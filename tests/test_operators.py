@@ -241,20 +241,34 @@ def brute_spread(ids: list[int], n: int, hashes: dict[int, int]) -> dict[int, in
 
 
 @pytest.mark.parametrize("total", [5, 20, 30, 31, 100])
-def test_spread_sample_one_row_per_stratum(spark, total):
+@pytest.mark.parametrize("method", ["select", "rank"])
+def test_spread_sample_one_row_per_stratum(spark, total, method):
     df = spark.range(total).select(F.col("id"), (F.col("id") % 3).alias("payload"))
-    got = sampling.spread_sample(df, "id", n=20, seed=42)
+    got = sampling.spread_sample(df, "id", n=20, seed=42, method=method)
     rows = {r.stratum: r.id for r in got.collect()}
-    again = {r.stratum: r.id for r in sampling.spread_sample(df.repartition(5), "id", 20, 42).collect()}
+    again = {r.stratum: r.id for r in sampling.spread_sample(df.repartition(5), "id", 20, 42, method=method).collect()}
     assert len(rows) == min(20, total)
     assert rows == again
     hashes = {r.id: r.h for r in df.select("id", F.xxhash64(F.lit(42), "id").alias("h")).collect()}
     assert rows == brute_spread(list(range(total)), 20, hashes)
 
 
-def test_spread_sample_with_copies(spark):
+@pytest.mark.parametrize("method", ["select", "rank"])
+def test_spread_sample_with_copies(spark, method):
     data = [(1,)] * 7 + [(2,), (3,), (3,)]
     df = spark.createDataFrame(data, "id bigint")
-    rows = sorted((r.stratum, r.id) for r in sampling.spread_sample(df, "id", n=4, seed=1).collect())
+    rows = sorted((r.stratum, r.id) for r in sampling.spread_sample(df, "id", n=4, seed=1, method=method).collect())
     hashes = {r.id: r.h for r in df.select("id", F.xxhash64(F.lit(1), "id").alias("h")).distinct().collect()}
     assert rows == sorted(brute_spread([d[0] for d in data], 4, hashes).items())
+
+
+@pytest.mark.parametrize("n", [3, 20, 64])
+def test_selection_and_ranking_agree(spark, n):
+    # Keys with wide gaps, negative values and one key holding a third of the rows.
+    keys = [i * 1_000_003 - 5_000_000 for i in range(200)] + [7] * 100 + [2**40 + i for i in range(20)]
+    df = spark.createDataFrame([(k, f"p{k}") for k in keys], "id bigint, payload string")
+    selected = {r.stratum: r.id for r in sampling.spread_sample(df, "id", n=n, seed=9, method="select").collect()}
+    ranked = {r.stratum: r.id for r in
+              sampling._join_back(df, "id", sampling._ranked_strata(df, "id", n, 9, None)).collect()}
+    assert selected == ranked
+    assert sorted(selected) == list(range(n))

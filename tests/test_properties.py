@@ -101,3 +101,18 @@ def test_hour_grid_has_one_row_per_bucket(spark):
     rows = grid.orderBy("bucket").collect()
     assert [r.bucket for r in rows] == list(range(6))
     assert rows[-1].end_ms == 5 * timeseries.HOUR_MS + 1
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(keys=st.lists(st.integers(min_value=-50, max_value=50), min_size=1, max_size=60),
+       n=st.integers(min_value=1, max_value=12))
+def test_sampling_methods_agree_on_repeated_keys(spark, keys, n):
+    from sqlweave.operators import sampling
+
+    df = spark.createDataFrame([(k,) for k in keys], "id bigint")
+    picks = {}
+    for method in ("select", "rank"):
+        rows = sampling.spread_sample(df, "id", n=n, seed=3, method=method).collect()
+        picks[method] = sorted((r.stratum, r.id) for r in rows)
+    assert picks["select"] == picks["rank"]
+    assert len(picks["rank"]) == min(n, len(keys))
