@@ -243,10 +243,7 @@ def hourly_click_batches(
     """
     day = clicks(spark, root).where((F.col("dt") == date) & packed.well_formed_click())
     counts = timeseries.hours_of_day_counts(day, "dt", "click_ts")
-    grid = spark.range(24).select(F.lit(date).alias("dt"), F.col("id").cast("int").alias("hour"))
-    counts = grid.join(counts, ["dt", "hour"], "left").select(
-        "dt", "hour", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")
-    )
+    counts = timeseries.fill_hours(spark.range(1).select(F.lit(date).alias("dt")), counts, "dt")
     batched = timeseries.volume_batches(counts, ["dt"], "hour", "n", threshold)
     start = F.lit(timeseries.epoch_ms(date)) + F.col("hour") * F.lit(timeseries.HOUR_MS)
     return batched.select(
@@ -261,12 +258,8 @@ def hourly_click_batches(
 def volume_batches_by_day(spark: SparkSession, root: str, threshold: int = 100) -> DataFrame:
     """Per day, well-formed search clicks per hour numbered into volume batches."""
     log = clicks(spark, root)
-    kept = log.where(packed.well_formed_click())
-    counts = timeseries.hours_of_day_counts(kept, "dt", "click_ts")
-    days = log.select("dt").distinct().select("dt", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
-    counts = days.join(counts, ["dt", "hour"], "left").select(
-        "dt", "hour", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")
-    )
+    counts = timeseries.hours_of_day_counts(log.where(packed.well_formed_click()), "dt", "click_ts")
+    counts = timeseries.fill_hours(log, counts, "dt")
     out = timeseries.volume_batches(counts, ["dt"], "hour", "n", threshold)
     return out.select("dt", F.col("hour").cast("int").alias("hour"), "n", F.col("batch").cast("int").alias("batch"))
 

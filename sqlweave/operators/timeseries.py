@@ -60,22 +60,26 @@ def hourly_counts(
 
 
 def hours_of_day_counts(df: DataFrame, dt: str, ts: str) -> DataFrame:
-    """Per day partition and hour 0-23, rows whose time lies in that hour of that day.
+    """Rows per (day partition, hour 0-23) whose time lies in that hour of that day.
 
-    Every day present in ``df`` gets 24 rows; rows of a day whose time falls
-    on another day (late or early) are not counted.
+    Sparse: hours without rows are absent (see ``fill_hours``). Rows of a day
+    whose time falls on another day (late or early) are not counted.
     """
     start = day_start_ms(dt)
     offset = F.col(ts) - start
-    counts = (
+    return (
         df.where((offset >= 0) & (offset < DAY_MS))
         .select(dt, F.floor(offset / F.lit(HOUR_MS)).cast("int").alias("hour"))
         .groupBy(dt, "hour")
-        .count()
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    grid = df.select(dt).distinct().select(dt, F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+
+
+def fill_hours(days: DataFrame, counts: DataFrame, dt: str) -> DataFrame:
+    """Counts on the full grid of 24 hours for every day in ``days``; empty hours give 0."""
+    grid = days.select(dt).distinct().select(dt, F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
     return grid.join(counts, [dt, "hour"], "left").select(
-        dt, "hour", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("n")
+        dt, "hour", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")
     )
 
 
