@@ -132,8 +132,11 @@ def expand_archives(files: DataFrame, fail_on_error: bool = False) -> DataFrame:
 
 
 def archive_scan(
-    spark: SparkSession, path: str, glob: str = "*.tar.gz", fail_on_error: bool = False
+    spark: SparkSession, path: str, glob: str = "*.tar.gz", fail_on_error: bool = False, recursive: bool = True
 ) -> DataFrame:
-    """Expand every tar.gz file below ``path``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
+    """Expand every tar.gz file below ``path`` (in nested folders too, unless ``recursive`` is off)."""
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    files = reader.load(path)
     return expand_archives(files, fail_on_error)
