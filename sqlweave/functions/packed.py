@@ -63,7 +63,9 @@ def well_formed_click(
     and starts with ``prefix`` before its first ``:``; the page has at least
     ``min_page_parts`` ``_`` parts and the event parameter at least
     ``min_event_parts`` with a non-empty first one. A NULL in any of the
-    three columns fails.
+    three columns makes the predicate NULL, which a filter drops. It is a
+    plain conjunction so that the event allow list, the deny list and the
+    ``:`` test are pushed down to the file scan.
     """
     page = _col(page_param)
     ev = _col(event_param)
@@ -76,4 +78,4 @@ def well_formed_click(
         & (F.size(parts(ev, "_")) >= min_event_parts)
         & (F.length(part(ev, "_", 0)) > 0)
     )
-    return F.coalesce(cond, F.lit(False))
+    return cond

@@ -115,3 +115,8 @@ def test_day_filter_reaches_the_scan(spark, sf001, tmp_path):
     plan = clicks.catalog_day_slice(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(dt" in plan
     assert clicks.catalog_day_slice(spark, folder).count() == clicks.catalog_day_slice(spark, sf001).count()
+
+
+def test_search_click_filters_reach_the_scan(spark, sf001):
+    plan = clicks.packed_field_filter(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(page_param), IsNotNull(event_param), In(event_id" in plan

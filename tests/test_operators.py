@@ -206,7 +206,8 @@ def test_well_formed_click_predicate(spark):
         ("SearchList_ItemClick", None, "1_2_3_4_5", False),
     ]
     df = spark.createDataFrame(rows, "event_id string, page_param string, event_param string, want boolean")
-    got = [(r.want, r.ok) for r in df.select("want", well_formed_click().alias("ok")).collect()]
+    ok = F.coalesce(well_formed_click(), F.lit(False))
+    got = [(r.want, r.ok) for r in df.select("want", ok.alias("ok")).collect()]
     assert all(w == o for w, o in got)
 
 
