@@ -58,7 +58,8 @@ def user_score_snapshot(
     """
     start = epoch_ms(first_day)
     n_days = (epoch_ms(last_day) - start) // DAY_MS + 1
-    entries = score_maps(spark, root).select(
+    # Updates after the last day never count; a plain bound lets the scan skip them.
+    entries = score_maps(spark, root).where(F.col("seq") < F.lit(start + n_days * DAY_MS)).select(
         "join_key_", "seq", F.explode_outer("scores").alias(maps.NAME, maps.VALUE)
     )
     day_idx = F.greatest(F.floor((F.col("seq") - F.lit(start)) / F.lit(DAY_MS)), F.lit(0)).cast("int")
