@@ -53,13 +53,13 @@ def daily_id_frequency_split(
 
     Two console outputs (``single``, up to 100 rows; ``multiple``, up to 50)
     share the per-key count table, which is computed once and released after
-    both. Returns the two outputs stacked: the whole count table with its
-    bucket. Only the day's rows are read.
+    both. The two outputs split the count table without overlap, so the
+    count table with its bucket is returned: the rows of both outputs, from
+    one aggregation. Only the day's rows are read.
     """
     run = DeclaredRun(spark, frequency_definitions(clicks(spark, root)), {"date": date})
-    outputs = [output("single", show=100), output("multiple", show=50)]
-    result = run.run(outputs, dry_run=dry_run)
-    return result["single"].union(result["multiple"])
+    run.run([output("single", show=100), output("multiple", show=50)], dry_run=dry_run)
+    return run.frames["id_count"]
 
 
 def catalog_day_slice(spark: SparkSession, root: str, date: str = DEFAULT_DAY) -> DataFrame:
