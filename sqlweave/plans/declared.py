@@ -310,8 +310,9 @@ class DeclaredRun:
         elif out.to == "text":
             writers.delimited_text_sink(df, self._fill(out.path), out.separator, out.partitions)
         elif out.to == "table":
+            location = self._fill(out.path) if out.path else None
             writers.table_sink(self.spark, df, out.target or out.name, out.fmt or "orc",
-                               partitions=out.partitions)
+                               path=location, partitions=out.partitions)
         elif out.to == "view":
             writers.register_view(df, out.name)
         else:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 import pytest
+from pyspark.sql.functions import pandas_udf
 
 from sqlweave.plans.column_groups import ColumnGroups
 from sqlweave.plans.declared import DeclarationError, DeclaredRun, Definitions, output
@@ -169,3 +171,36 @@ def test_user_function_and_variable_in_the_same_sql(spark):
     run = DeclaredRun(spark, defs, {"p": "#"}, functions={"norm": "(s STRING) RETURNS STRING RETURN lower(trim(s))"})
     got = [r.v for r in run.run([output("n", to="view")])["n"].collect()]
     assert got == ["#abc", "#abc", "#a b", None]
+
+
+def test_file_text_and_catalog_sources_with_table_output(spark):
+    base = work_dir(spark, "declared-sources")
+    spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, k string").write.orc(f"{base}/orc")
+    spark.createDataFrame([("a\tx",), ("b",)], "value string").write.text(f"{base}/text")
+    spark.createDataFrame([("a", 10)], "k string, w int").createOrReplaceTempView("weights_catalog")
+    defs = Definitions()
+    defs.files("ids", "${base}/orc")
+    defs.text("labels", "${base}/text", "k, label")
+    defs.catalog("weights", "SELECT k, w FROM weights_catalog")
+    defs.sql(
+        "joined",
+        "SELECT i.id, i.k, l.label, w.w FROM ids i JOIN labels l ON i.k = l.k LEFT JOIN weights w ON w.k = i.k",
+        inputs="ids, labels, weights",
+    )
+    run = DeclaredRun(spark, defs, {"base": base})
+    spark.sql("DROP TABLE IF EXISTS declared_joined_check")
+    run.run([output("joined", to="table", target="declared_joined_check", fmt="parquet", path="${base}/table")])
+    got = sorted(tuple(r) for r in spark.table("declared_joined_check").collect())
+    assert got == [(1, "a", "x", 10), (2, "b", None, None)]
+
+
+def test_pandas_aggregate_registered_for_sql(spark):
+    @pandas_udf("double")
+    def spread(v: pd.Series) -> float:
+        return float(v.max() - v.min())
+
+    df = spark.createDataFrame([(1, 1.0), (1, 4.0), (2, 2.0)], "g int, v double")
+    defs = Definitions().frame("t", df)
+    defs.sql("s", "SELECT g, spread(v) AS r FROM t GROUP BY g", inputs="t")
+    out = DeclaredRun(spark, defs, functions={"spread": spread}).run([output("s", to="view")])["s"]
+    assert {r.g: r.r for r in out.collect()} == {1: 3.0, 2: 0.0}
