@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from sqlweave.jobs.clicks import CLICK_COLUMNS, DEFAULT_DAY, clicks
 from sqlweave.operators import match_flag as mf
 from sqlweave.operators import relational
-from sqlweave.operators.broadcast import checked_broadcast
 from sqlweave.session import work_dir
 from sqlweave.sinks.partitions import overwrite_partition
 from sqlweave.sinks.writers import register_view
@@ -99,15 +98,14 @@ def left_join_flags(spark: SparkSession, root: str, date: str = DEFAULT_DAY) ->
 
     The day's flagged rows are shipped to every task when their measured size
     fits, so the click rows (with a hot key) are not shuffled; otherwise the
-    join is a shuffle join and AQE splits the hot key's partition.
+    flagged rows of the hot click keys are shipped and the rest meet in a
+    shuffle join with the hot rows salted (``skew_left_join``).
     """
     a = day(clicks(spark, root), date).select("log_id", "join_key_")
-    b = day(flagged(spark, root), date).select(
-        F.col("join_key_").alias("fk"), "reason", "listed_ms"
-    ).where(F.col("fk").isNotNull())
-    b, _ = checked_broadcast(b.checkpoint(eager=True))
-    joined = a.join(b, a["join_key_"] == b["fk"], "left")
-    return joined.select("log_id", "join_key_", "reason", "listed_ms")
+    b = day(flagged(spark, root), date).select("join_key_", "reason", "listed_ms").where(
+        F.col("join_key_").isNotNull()
+    )
+    return relational.skew_left_join(a, b, ["join_key_"]).select("log_id", "join_key_", "reason", "listed_ms")
 
 
 def intersect_keys(spark: SparkSession, root: str, date: str = DEFAULT_DAY) -> DataFrame:

@@ -73,3 +73,51 @@ def intersect_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
 def except_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
     """Distinct rows of ``a`` absent from ``b`` (NULLs compare equal)."""
     return a.subtract(b)
+
+
+# Hot keys handled by shipping on the shuffle path of a left join: at most this many keys.
+MAX_HOT_KEYS = 10_000
+SALTS = 1024
+
+
+def skew_left_join(
+    a: DataFrame,
+    b: DataFrame,
+    keys: list[str],
+    max_rows: int = MAX_BROADCAST_ROWS,
+    max_bytes: int = MAX_BROADCAST_BYTES,
+    max_hot_keys: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """Left equi-join of ``a`` to ``b`` (one row per matching pair, unmatched ``a`` rows once).
+
+    NULL keys never match. ``b`` is checkpointed and measured; when it fits,
+    it is shipped to every task and ``a`` is never shuffled. Otherwise the
+    hot keys of ``a`` (each holding at least 1/``max_hot_keys`` of its rows,
+    so at most ``max_hot_keys`` of them) are found with a mergeable count;
+    the ``b`` rows of those keys are shipped when they fit, rows of ``a``
+    with hot keys take their matches map-side and are routed on salted join
+    keys, and only the remaining keys meet in the shuffle join. Columns of
+    ``b`` other than the keys must not clash with columns of ``a``.
+    """
+    b = b.checkpoint(eager=True)
+    if measure(b).fits(max_rows, max_bytes):
+        return a.join(F.broadcast(b), on=keys, how="left")
+    counts = a.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
+    total = counts.agg(F.coalesce(F.sum("__rows"), F.lit(0))).first()[0]
+    cut = max(1, -(-int(total) // max(1, max_hot_keys)))
+    hot_keys = counts.where(F.col("__rows") >= cut).select(*keys).checkpoint(eager=True)
+    b_hot = b.join(F.broadcast(hot_keys), on=keys, how="left_semi").checkpoint(eager=True)
+    if not measure(b_hot).fits(max_rows, max_bytes):
+        return a.join(b, on=keys, how="left")
+    extra = [c for c in b.columns if c not in keys]
+    hot_cols = [F.col(c).alias(f"__h_{c}") for c in extra]
+    hot_side = b_hot.select(*keys, *hot_cols, F.lit(True).alias("__hot"))
+    marked = F.broadcast(hot_keys.withColumn("__is_hot", F.lit(True)))
+    step = a.join(marked, on=keys, how="left").join(F.broadcast(hot_side), on=keys, how="left")
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in a.columns]), F.lit(SALTS)).cast("int")
+    routed = step.withColumn("__route", F.when(F.col("__is_hot"), -1 - salt).otherwise(F.lit(0)))
+    cold_side = b.select(*keys, *[F.col(c).alias(f"__c_{c}") for c in extra], F.lit(0).alias("__route"))
+    joined = routed.join(cold_side, on=[*keys, "__route"], how="left")
+    return joined.select(
+        *a.columns, *[F.coalesce(F.col(f"__h_{c}"), F.col(f"__c_{c}")).alias(c) for c in extra]
+    )

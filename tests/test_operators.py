@@ -273,3 +273,16 @@ def test_selection_and_ranking_agree(spark, n):
               sampling._join_back(df, "id", sampling._ranked_strata(df, "id", n, 9, None)).collect()}
     assert selected == ranked
     assert sorted(selected) == list(range(n))
+
+
+@pytest.mark.parametrize("max_rows,max_hot_keys", [(2_000_000, 10_000), (-1, 10_000), (-1, 3), (3, 3)])
+def test_skew_left_join_matches_a_plain_left_join(spark, max_rows, max_hot_keys):
+    a_rows = [(i, "hot" if i % 2 else f"k{i % 7}") for i in range(60)] + [(100, None)]
+    b_rows = [("hot", "r1", 1), ("hot", None, 2), ("k2", "r3", 3), ("k9", "r4", 4), (None, "r5", 5)]
+    a = spark.createDataFrame(a_rows, "log_id int, join_key_ string")
+    b = spark.createDataFrame(b_rows, "join_key_ string, reason string, listed_ms bigint")
+    got = relational.skew_left_join(a, b, ["join_key_"], max_rows=max_rows, max_hot_keys=max_hot_keys)
+    want = a.join(b, on=["join_key_"], how="left")
+    cols = ["log_id", "join_key_", "reason", "listed_ms"]
+    assert sorted(map(tuple, got.select(cols).collect()), key=str) == \
+        sorted(map(tuple, want.select(cols).collect()), key=str)
