@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sqlweave.operators.broadcast import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS
+from sqlweave.session import cut_lineage
 
 HIT = "__hit"
 ROWS = "__rows"
@@ -110,7 +111,7 @@ def match_flag(
     match, as in an equality join.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    marked = mark_keys(a, b, keys, null_safe).checkpoint(eager=True)
+    marked = cut_lineage(mark_keys(a, b, keys, null_safe))
     n_matched, n_unmatched, matched_bytes, unmatched_bytes, total_rows = side_sizes(marked, keys)
     ship_matched = n_matched < n_unmatched
     side = "matched" if ship_matched else "unmatched"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sqlweave.operators.broadcast import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, measure
 from sqlweave.operators.match_flag import match_flag
+from sqlweave.session import cut_lineage
 
 FLAG = "__in_b"
 
@@ -23,7 +24,7 @@ def _filter_join(a: DataFrame, b: DataFrame, keys: list[str], keep: int, how: st
     shipped, their rows salted) and filtered on the flag, so a key holding a
     third of ``a`` never lands in one task. NULL keys never match.
     """
-    small = b.select(*keys).distinct().checkpoint(eager=True)
+    small = cut_lineage(b.select(*keys).distinct())
     if measure(small).fits(max_rows, max_bytes):
         return a.join(F.broadcast(small), on=keys, how=how)
     flagged, _ = match_flag(a, small, keys, FLAG, max_rows, max_bytes, null_safe=False)
@@ -99,14 +100,14 @@ def skew_left_join(
     keys, and only the remaining keys meet in the shuffle join. Columns of
     ``b`` other than the keys must not clash with columns of ``a``.
     """
-    b = b.checkpoint(eager=True)
+    b = cut_lineage(b)
     if measure(b).fits(max_rows, max_bytes):
         return a.join(F.broadcast(b), on=keys, how="left")
     counts = a.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
     total = counts.agg(F.coalesce(F.sum("__rows"), F.lit(0))).first()[0]
     cut = max(1, -(-int(total) // max(1, max_hot_keys)))
-    hot_keys = counts.where(F.col("__rows") >= cut).select(*keys).checkpoint(eager=True)
-    b_hot = b.join(F.broadcast(hot_keys), on=keys, how="left_semi").checkpoint(eager=True)
+    hot_keys = cut_lineage(counts.where(F.col("__rows") >= cut).select(*keys))
+    b_hot = cut_lineage(b.join(F.broadcast(hot_keys), on=keys, how="left_semi"))
     if not measure(b_hot).fits(max_rows, max_bytes):
         return a.join(b, on=keys, how="left")
     extra = [c for c in b.columns if c not in keys]

@@ -32,6 +32,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sqlweave.session import cut_lineage
+
 # Largest n sampled by selection; beyond it the per-row boundary test grows too long.
 MAX_SELECTION_STRATA = 64
 # Below this many rows one shuffle of per-key counts costs less than the selection passes.
@@ -169,11 +171,8 @@ def _ranked_strata(df: DataFrame, order: str, n: int, seed: int, buckets: int |
     spark = df.sparkSession
     per_key = df.groupBy(order).agg(F.count(F.lit(1)).alias("c"))
     parts = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    placed = (
-        per_key.repartitionByRange(parts, order)
-        .withColumn("bucket", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    ranged = per_key.repartitionByRange(parts, order).withColumn("bucket", F.spark_partition_id())
+    placed = cut_lineage(ranged)
     totals = placed.groupBy("bucket").agg(F.sum("c").alias("bc"))
     # One row per bucket: a single-partition window here is bounded by the bucket count.
     offsets = totals.select(

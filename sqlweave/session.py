@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -87,3 +87,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/sqlweave-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and return a frame reading it back.
+
+    Later steps read the written files instead of recomputing the plan, and a
+    lost executor does not send Spark back to the sources.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
