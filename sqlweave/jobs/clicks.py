@@ -158,8 +158,13 @@ def table_scan_job(spark: SparkSession, root: str, name: str = "click_log") -> D
 
 
 def console_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
-    """Print n click rows untruncated; returns the rows printed."""
-    head = clicks(spark, root).limit(n)
+    """Print n click rows untruncated; returns exactly the rows printed.
+
+    An unordered limit may pick other rows each time it runs, so the ``n``
+    rows (a bound set) are taken once and both printed and returned.
+    """
+    log = clicks(spark, root)
+    head = spark.createDataFrame(log.limit(n).collect(), log.schema)
     head.show(n, truncate=False)
     return head
 
