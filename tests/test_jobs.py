@@ -120,3 +120,14 @@ def test_day_filter_reaches_the_scan(spark, sf001, tmp_path):
 def test_search_click_filters_reach_the_scan(spark, sf001):
     plan = clicks.packed_field_filter(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(page_param), IsNotNull(event_param), In(event_id" in plan
+
+
+def test_command_line_runner_writes_a_job_result(spark, sf001):
+    from sqlweave.__main__ import main
+    from sqlweave.session import work_dir
+
+    out = work_dir(spark, "cli-out")
+    main(["clicks.top_keys", sf001, "--arg", "k=3", "--output", out, "--format", "parquet"])
+    rows = spark.read.parquet(out).orderBy("rank").collect()
+    assert [r.rank for r in rows] == [1, 2, 3]
+    assert rows[0].n >= rows[1].n >= rows[2].n
