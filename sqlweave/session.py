@@ -97,3 +97,32 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Target bytes per task: small enough to sort or aggregate in executor memory without heavy spill.
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, cores: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes`` on ``cores`` executor cores.
+
+    Shuffle partitions start at about one per ``partition_bytes`` of input
+    (at least two waves of tasks) and AQE coalesces them at run time; AQE
+    also splits skewed join partitions. File splits are capped at the same
+    size so scan tasks fit in memory too.
+    """
+    shuffle = max(2 * cores, -(-int(input_bytes) // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set runtime SQL settings on a session."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)

@@ -131,3 +131,13 @@ def test_command_line_runner_writes_a_job_result(spark, sf001):
     rows = spark.read.parquet(out).orderBy("rank").collect()
     assert [r.rank for r in rows] == [1, 2, 3]
     assert rows[0].n >= rows[1].n >= rows[2].n
+
+
+def test_scale_settings_size_partitions_from_input():
+    from sqlweave.session import scale_settings
+
+    small = scale_settings(10 * 1024**2, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    big = scale_settings(100 * 1024**4, cores=4000)
+    assert big["spark.sql.shuffle.partitions"] == str(100 * 1024**4 // (128 * 1024**2))
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
