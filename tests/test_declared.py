@@ -204,3 +204,15 @@ def test_pandas_aggregate_registered_for_sql(spark):
     defs.sql("s", "SELECT g, spread(v) AS r FROM t GROUP BY g", inputs="t")
     out = DeclaredRun(spark, defs, functions={"spread": spread}).run([output("s", to="view")])["s"]
     assert {r.g: r.r for r in out.collect()} == {1: 3.0, 2: 0.0}
+
+
+def test_run_values_override_declared_defaults_everywhere(spark):
+    df = spark.createDataFrame([(1,), (2,), (3,)], "x int")
+    defs = Definitions().frame("t", df).variable("limit", "1")
+    defs.sql("kept", "SELECT x FROM t WHERE x > ${limit}", inputs="t")
+    defs.transform("seen", lambda ctx: ctx.input().selectExpr(f"x, '{ctx.variables['limit']}' AS lim"),
+                   inputs="kept")
+    default = DeclaredRun(spark, defs).run([output("seen", to="view")])["seen"]
+    assert sorted((r.x, r.lim) for r in default.collect()) == [(2, "1"), (3, "1")]
+    given = DeclaredRun(spark, defs, {"limit": "2"}).run([output("seen", to="view")])["seen"]
+    assert sorted((r.x, r.lim) for r in given.collect()) == [(3, "2")]

@@ -286,3 +286,16 @@ def test_skew_left_join_matches_a_plain_left_join(spark, max_rows, max_hot_keys)
     cols = ["log_id", "join_key_", "reason", "listed_ms"]
     assert sorted(map(tuple, got.select(cols).collect()), key=str) == \
         sorted(map(tuple, want.select(cols).collect()), key=str)
+
+
+@pytest.mark.parametrize("max_rows", [2_000_000, -1])
+def test_match_flag_on_integer_and_composite_keys(spark, max_rows):
+    a = spark.createDataFrame(
+        [(1, 10, "x"), (2, 10, "y"), (3, None, "x"), (4, 20, None), (5, 10, "x")],
+        "pos int, k bigint, d string",
+    )
+    b = spark.createDataFrame([(10, "x"), (None, "x"), (20, "z")], "k bigint, d string")
+    one, _ = mf.match_flag(a, b, ["k"], max_rows=max_rows)
+    assert {r.pos: r.is_joined for r in one.collect()} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1}
+    two, _ = mf.match_flag(a, b, ["k", "d"], max_rows=max_rows)
+    assert {r.pos: r.is_joined for r in two.collect()} == {1: 1, 2: 0, 3: 1, 4: 0, 5: 1}
