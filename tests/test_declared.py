@@ -210,7 +210,7 @@ def test_run_values_override_declared_defaults_everywhere(spark):
     df = spark.createDataFrame([(1,), (2,), (3,)], "x int")
     defs = Definitions().frame("t", df).variable("limit", "1")
     defs.sql("kept", "SELECT x FROM t WHERE x > ${limit}", inputs="t")
-    defs.transform("seen", lambda ctx: ctx.input().selectExpr(f"x, '{ctx.variables['limit']}' AS lim"),
+    defs.transform("seen", lambda ctx: ctx.input().selectExpr("x", f"'{ctx.variables['limit']}' AS lim"),
                    inputs="kept")
     default = DeclaredRun(spark, defs).run([output("seen", to="view")])["seen"]
     assert sorted((r.x, r.lim) for r in default.collect()) == [(2, "1"), (3, "1")]
