@@ -37,7 +37,7 @@ from sqlweave.session import cut_lineage
 # Largest n sampled by selection; beyond it the per-row boundary test grows too long.
 MAX_SELECTION_STRATA = 64
 # Below this many rows one shuffle of per-key counts costs less than the selection passes.
-SELECTION_MIN_ROWS = 50_000_000
+SELECTION_MIN_ROWS = 1_000_000
 # Sub-intervals per narrowing pass.
 SUB_INTERVALS = 4096
 INTEGRAL = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
@@ -53,7 +53,7 @@ def spread_sample(
 ) -> DataFrame:
     """One seeded row per stratum of ``df`` ordered by ``order``; adds ``stratum``.
 
-    ``method`` is ``auto`` (selection for integer keys from 50 million rows
+    ``method`` is ``auto`` (selection for integer keys from a million rows
     on, ranking below), ``select`` (selection wherever it applies) or
     ``rank``. All give the same rows.
     """
