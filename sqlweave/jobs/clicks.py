@@ -14,6 +14,7 @@ from sqlweave.operators import sampling, timeseries
 from sqlweave.plans.column_groups import ColumnGroups
 from sqlweave.plans.declared import DeclaredRun, Definitions, output
 from sqlweave.plans.templates import run_template
+from sqlweave.session import cut_lineage
 from sqlweave.sources.tables import catalog_sql_source, read_table, table_scan
 
 DEFAULT_DAY = "2024-03-07"
@@ -161,10 +162,10 @@ def console_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """Print n click rows untruncated; returns exactly the rows printed.
 
     An unordered limit may pick other rows each time it runs, so the ``n``
-    rows (a bound set) are taken once and both printed and returned.
+    rows are written once to the checkpoint folder and both printed and
+    returned from there.
     """
-    log = clicks(spark, root)
-    head = spark.createDataFrame(log.limit(n).collect(), log.schema)
+    head = cut_lineage(clicks(spark, root).limit(n))
     head.show(n, truncate=False)
     return head
 
