@@ -1,9 +1,10 @@
 """Broadcast only what has a proven size bound.
 
-``checked_broadcast`` measures a small side (rows and bytes of its key
-columns) with one aggregate and hints a broadcast only when both are under
-the limits. Above them the join is left to Spark's shuffle join, where AQE
-splits skewed partitions at run time.
+``measure`` sizes a side (rows and approximate bytes) with one aggregate;
+``checked_broadcast`` hints a broadcast only when both are under the limits.
+Above them, the join operators switch to their shuffle paths, which ship
+only the hot keys and salt those keys' rows (see ``match_flag`` and
+``relational``).
 """
 
 from __future__ import annotations
