@@ -97,15 +97,19 @@ def _boundaries(df: DataFrame, order: str, n: int, total: int, lo: int, hi: int)
         steps = [max(1, -(-(b - a + 1) // SUB_INTERVALS)) for a, b in intervals]
         which: Column | None = None
         sub: Column | None = None
+        cover: Column | None = None
         for i, ((a, b), step) in enumerate(zip(intervals, steps)):
             inside = (key >= F.lit(a)) & (key <= F.lit(b))
             index = F.expr(f"(CAST(`{order}` AS BIGINT) - {a}) div {step}")
             which = F.when(inside, F.lit(i)) if which is None else which.when(inside, F.lit(i))
             sub = F.when(inside, index) if sub is None else sub.when(inside, index)
+            # The same ranges on the raw column reach the scan, which skips row groups outside them.
+            span = (F.col(order) >= F.lit(a)) & (F.col(order) <= F.lit(b))
+            cover = span if cover is None else cover | span
         counts: dict[int, list[tuple[int, int]]] = {}
         hist = (
-            df.select(which.alias("i"), sub.alias("j"))
-            .where(F.col("i").isNotNull())
+            df.where(cover)
+            .select(which.alias("i"), sub.alias("j"))
             .groupBy("i", "j")
             .count()
         )
