@@ -67,19 +67,13 @@ def declared_tables_run(
 ) -> DataFrame:
     """A declared run with variables, a column group, a union and two outputs.
 
-    ``day_keys`` stacks the clicks' and the flagged keys' (dt, join_key_)
-    pairs; ``keys_per_day`` counts them per day. Two outputs read
-    ``keys_per_day`` (an ORC folder and a view), so it is computed once.
+    ``keys_per_day`` stacks the clicks' and the flagged keys' (dt, join_key_)
+    pairs as the union ``day_keys`` and counts them per day. Two outputs read
+    it (an ORC folder and a view), so it is computed once.
     """
     defs = Definitions().include(click_definitions(spark, root))
-    defs.sql(
-        "day_union",
-        "SELECT * FROM day_keys",
-        inputs="clicks_keys, flagged_in_range",
-        union="day_keys",
-    )
     defs.sql("clicks_keys", "SELECT ${COLUMN_GROUP.day_key} FROM clicks_in_range", inputs="clicks_in_range")
-    defs.sql("keys_per_day", KEYS_PER_DAY.replace("day_keys", "day_union"), inputs="day_union")
+    defs.sql("keys_per_day", KEYS_PER_DAY, inputs="clicks_keys, flagged_in_range", union="day_keys")
     run = DeclaredRun(spark, defs, {"first_day": first_day, "last_day": last_day})
     outputs = [
         output("keys_files", "keys_per_day", to="files", path=work_dir(spark, "keys-per-day"), fmt="orc"),
