@@ -260,3 +260,15 @@ def test_line_key_join(spark):
     flagged = spark.createDataFrame([("k1", "r1"), ("k1", "r2"), (None, "r3")], "join_key_ string, reason string")
     got = sorted(tuple(r) for r in jobs.line_key_frame(lines, flagged).collect())
     assert got == [("k1", "k1", "r1"), ("k1", "k1", "r2"), ("k1", "k1\tx", "r1"), ("k1", "k1\tx", "r2")]
+
+
+def test_tail_runs_until_stopped(spark):
+    stream, _ = record_stream(spark, RECORDS)
+    stream = stream.withColumn("timestamp", F.current_timestamp()).withColumn("timestampType", F.lit(0))
+    query = jobs.start_tail(stream, ["t"], {"processingTime": "1 second"}, work_dir(spark, "tail-ckpt"))
+    try:
+        assert jobs.run_until_stopped(spark, timeout_seconds=2) is False
+        assert query.isActive
+    finally:
+        query.stop()
+    assert not query.isActive
