@@ -186,10 +186,15 @@ def _ranked_strata(df: DataFrame, order: str, n: int, seed: int, buckets: int |
     )
     within = Window.partitionBy("bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     keyed = placed.withColumn("upto", F.sum("c").over(within)).join(F.broadcast(offsets), "bucket")
-    first = F.col("offset") + F.col("upto") - F.col("c")
-    last = first + F.col("c") - 1
-    lo = F.floor(first * n / F.col("total")).cast("int")
-    hi = F.floor(last * n / F.col("total")).cast("int")
-    return keyed.select(
+    placed_keys = keyed.select(
+        order,
+        (F.col("offset") + F.col("upto") - F.col("c")).alias("first_place"),
+        (F.col("offset") + F.col("upto") - 1).alias("last_place"),
+        "total",
+    )
+    # Exact integer division: floating division could misplace a boundary on very large tables.
+    lo = F.expr(f"CAST((first_place * {n}) div total AS INT)")
+    hi = F.expr(f"CAST((last_place * {n}) div total AS INT)")
+    return placed_keys.select(
         order, F.explode(F.sequence(lo, hi)).alias("stratum"), F.xxhash64(F.lit(seed), F.col(order)).alias("h")
     )
