@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sqlweave.functions.aggregates import AggregateMacro, expand_aggregates
 from sqlweave.plans.column_groups import ColumnGroups
 from sqlweave.plans.templates import fill_template, run_sql
+from sqlweave.session import cut_lineage
 from sqlweave.sinks import writers
 from sqlweave.sources import files
 
@@ -174,9 +175,14 @@ class DeclaredRun:
         definitions: Definitions,
         variables: Mapping[str, str] | None = None,
         functions: Mapping[str, Callable] | None = None,
-        share: bool = True,
+        share: bool | str = True,
         aggregates: Mapping[str, AggregateMacro] | None = None,
     ) -> None:
+        """``share``: True (or ``"persist"``) caches tables read by two or more
+        consumers on the executors; ``"checkpoint"`` writes them once to the
+        shared checkpoint folder instead, so losing an executor never sends
+        Spark back to the sources; False computes them per consumer.
+        """
         self.spark = spark
         self.defs = definitions
         self.variables = {**definitions.defaults, **(variables or {})}
@@ -289,8 +295,11 @@ class DeclaredRun:
             if table.null_fill is not None:
                 df = df.na.fill(table.null_fill)
             if cache and self.share and counts[name] > 1:
-                df = df.persist()
-                self.persisted.append(name)
+                if self.share == "checkpoint":
+                    df = cut_lineage(df)
+                else:
+                    df = df.persist()
+                    self.persisted.append(name)
             df.createOrReplaceTempView(name)
             self.frames[name] = df
         return self.frames

@@ -216,3 +216,13 @@ def test_run_values_override_declared_defaults_everywhere(spark):
     assert sorted((r.x, r.lim) for r in default.collect()) == [(2, "1"), (3, "1")]
     given = DeclaredRun(spark, defs, {"limit": "2"}).run([output("seen", to="view")])["seen"]
     assert sorted((r.x, r.lim) for r in given.collect()) == [(3, "2")]
+
+
+def test_shared_table_can_be_cut_to_the_checkpoint_folder(spark, daily_ids, tmp_path):
+    run = DeclaredRun(spark, frequency_defs(daily_ids, str(tmp_path / "absent")), {"date": "2024-01-01"},
+                      share="checkpoint")
+    out = run.run([output("single", to="view"), output("multiple", to="view")])
+    assert run.persisted == []
+    plan = out["multiple"]._jdf.queryExecution().executedPlan().toString()
+    assert "Scan ExistingRDD" in plan or "LogicalRDD" in plan
+    assert [tuple(r) for r in out["multiple"].collect()] == [("b", 2)]
