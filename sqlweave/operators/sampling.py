@@ -195,6 +195,12 @@ def _ranked_strata(df: DataFrame, order: str, n: int, seed: int, buckets: int |
     # Exact integer division: floating division could misplace a boundary on very large tables.
     lo = F.expr(f"CAST((first_place * {n}) div total AS INT)")
     hi = F.expr(f"CAST((last_place * {n}) div total AS INT)")
+    # With at least n rows, consecutive places fall in the same or the next stratum, so a key's
+    # strata are a range; with fewer, strata skip numbers and each place (fewer than n) is mapped.
+    each_place = F.expr(
+        f"transform(sequence(first_place, last_place), r -> CAST((r * {n}) div total AS INT))"
+    )
+    strata = F.when(F.col("total") >= n, F.sequence(lo, hi)).otherwise(each_place)
     return placed_keys.select(
-        order, F.explode(F.sequence(lo, hi)).alias("stratum"), F.xxhash64(F.lit(seed), F.col(order)).alias("h")
+        order, F.explode(strata).alias("stratum"), F.xxhash64(F.lit(seed), F.col(order)).alias("h")
     )

@@ -299,3 +299,10 @@ def test_match_flag_on_integer_and_composite_keys(spark, max_rows):
     assert {r.pos: r.is_joined for r in one.collect()} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1}
     two, _ = mf.match_flag(a, b, ["k", "d"], max_rows=max_rows)
     assert {r.pos: r.is_joined for r in two.collect()} == {1: 1, 2: 0, 3: 1, 4: 0, 5: 1}
+
+
+def test_spread_sample_with_fewer_rows_than_strata_skips_empty_strata(spark):
+    # Two copies of one row and n = 4: places 0 and 1 fall in strata 0 and 2.
+    df = spark.createDataFrame([(0,), (0,)], "id bigint")
+    got = sorted((r.stratum, r.id) for r in sampling.spread_sample(df, "id", n=4, seed=3).collect())
+    assert got == [(0, 0), (2, 0)]
