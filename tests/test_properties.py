@@ -116,3 +116,75 @@ def test_sampling_methods_agree_on_repeated_keys(spark, keys, n):
         picks[method] = sorted((r.stratum, r.id) for r in rows)
     assert picks["select"] == picks["rank"]
     assert len(picks["rank"]) == min(n, len(keys))
+
+
+MAP_ROWS = st.lists(
+    st.tuples(
+        st.integers(min_value=0, max_value=3),                    # group
+        st.integers(min_value=0, max_value=4),                    # order value, ties likely
+        st.one_of(st.none(), st.dictionaries(
+            st.sampled_from(["a", "b", "c"]),
+            st.one_of(st.none(), st.integers(min_value=-3, max_value=3).map(float)),
+            max_size=3,
+        )),
+    ),
+    min_size=1, max_size=25,
+)
+
+
+def py_merge(rows, ordered: bool):
+    out = {}
+    for g in {r[0] for r in rows}:
+        best = {}
+        for _, seq, m in (r for r in rows if r[0] == g):
+            for name, value in (m or {}).items():
+                rank = (seq if ordered else 0, value is not None, value if value is not None else 0.0)
+                if name not in best or rank > best[name][0]:
+                    best[name] = (rank, value)
+        out[g] = {name: v for name, (_, v) in best.items()}
+    return out
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=MAP_ROWS)
+def test_map_merges_follow_their_rules(spark, rows):
+    from sqlweave.functions.maps import merge_maps_ordered, merge_maps_unordered
+
+    df = spark.createDataFrame(rows, "g int, seq int, m map<string,double>")
+    ordered = {r.g: r.m for r in merge_maps_ordered(df, ["g"], "m", "seq").collect()}
+    unordered = {r.g: r.m for r in merge_maps_unordered(df, ["g"], "m").collect()}
+    assert ordered == py_merge(rows, ordered=True)
+    assert unordered == py_merge(rows, ordered=False)
+
+
+def py_batches(counts, threshold):
+    total, batch, out = 0, 0, []
+    for n in counts:
+        if total > threshold:
+            batch, total = batch + 1, 0
+        total += n
+        out.append(batch)
+    return out
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(counts=st.lists(st.integers(min_value=0, max_value=20), min_size=1, max_size=24),
+       threshold=st.integers(min_value=0, max_value=30))
+def test_volume_batches_follow_the_fold(spark, counts, threshold):
+    df = spark.createDataFrame([("d", h, n) for h, n in enumerate(counts)], "dt string, hour int, n bigint")
+    got = [r.batch for r in timeseries.volume_batches(df, ["dt"], "hour", "n", threshold).orderBy("hour").collect()]
+    assert got == py_batches(counts, threshold)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(a_keys=st.lists(st.one_of(st.none(), st.sampled_from(["x", "y", "z", "X", " x"])), min_size=1, max_size=30),
+       b_keys=st.lists(st.one_of(st.none(), st.sampled_from(["x", "y", "w"])), max_size=6),
+       shuffle_path=st.booleans())
+def test_match_flag_is_null_safe_membership(spark, a_keys, b_keys, shuffle_path):
+    from sqlweave.operators import match_flag as mf
+
+    a = spark.createDataFrame(list(enumerate(a_keys)), "pos int, k string")
+    b = spark.createDataFrame([(k,) for k in b_keys], "k string")
+    out, _ = mf.match_flag(a, b, ["k"], max_rows=-1 if shuffle_path else 2_000_000, max_hot_keys=3)
+    got = {r.pos: r.is_joined for r in out.collect()}
+    assert got == {i: int(k in set(b_keys)) for i, k in enumerate(a_keys)}
