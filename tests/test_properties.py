@@ -188,3 +188,46 @@ def test_match_flag_is_null_safe_membership(spark, a_keys, b_keys, shuffle_path)
     out, _ = mf.match_flag(a, b, ["k"], max_rows=-1 if shuffle_path else 2_000_000, max_hot_keys=3)
     got = {r.pos: r.is_joined for r in out.collect()}
     assert got == {i: int(k in set(b_keys)) for i, k in enumerate(a_keys)}
+
+
+DAY = 86_400_000
+START = 1_709_251_200_000  # 2024-03-01 00:00 UTC in epoch milliseconds
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(
+    st.tuples(
+        st.sampled_from(["k1", "k2"]),
+        st.integers(min_value=-1, max_value=4).map(lambda d: START + d * DAY),   # day of the update
+        st.integers(min_value=0, max_value=2).map(lambda h: h * 3_600_000),      # hour within it
+        st.one_of(st.none(), st.dictionaries(
+            st.sampled_from(["a", "b"]),
+            st.one_of(st.none(), st.integers(min_value=0, max_value=5).map(float)), max_size=2)),
+    ),
+    min_size=1, max_size=15,
+))
+def test_score_snapshot_matches_brute_force(spark, rows):
+    from sqlweave.jobs import scores
+    from sqlweave.session import work_dir
+
+    folder = work_dir(spark, "snapshot-tables")
+    data = [(k, day + hour, m) for k, day, hour, m in rows]
+    spark.createDataFrame(data, "join_key_ string, seq bigint, scores map<string,double>") \
+        .write.parquet(f"{folder}/score_maps.parquet")
+    got = {(r.dt, r.join_key_): r.scores for r in
+           scores.user_score_snapshot(spark, folder, "2024-03-01", "2024-03-03").collect()}
+    want = {}
+    for d, dt in enumerate(["2024-03-01", "2024-03-02", "2024-03-03"]):
+        limit = START + (d + 1) * DAY
+        for key in {k for k, _, _ in data}:
+            seen = [(seq, m) for k, seq, m in data if k == key and seq < limit]
+            if not seen:
+                continue
+            best = {}
+            for seq, m in seen:
+                for name, value in (m or {}).items():
+                    rank = (seq, value is not None, value if value is not None else 0.0)
+                    if name not in best or rank > best[name][0]:
+                        best[name] = (rank, value)
+            want[(dt, key)] = {name: v for name, (_, v) in best.items()}
+    assert got == want
