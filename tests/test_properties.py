@@ -231,3 +231,26 @@ def test_score_snapshot_matches_brute_force(spark, rows):
                         best[name] = (rank, value)
             want[(dt, key)] = {name: v for name, (_, v) in best.items()}
     assert got == want
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(a_keys=st.lists(st.one_of(st.none(), st.sampled_from(["h", "h", "h", "x", "y"])), min_size=1, max_size=30),
+       b_rows=st.lists(st.tuples(st.one_of(st.none(), st.sampled_from(["h", "x", "w"])),
+                                 st.one_of(st.none(), st.sampled_from(["r1", "r2"]))), max_size=6),
+       limit=st.sampled_from([2_000_000, 2, -1]))
+def test_joins_against_key_sets_follow_plain_equality(spark, a_keys, b_rows, limit):
+    from sqlweave.operators import relational
+
+    a = spark.createDataFrame(list(enumerate(a_keys)), "pos int, k string")
+    b = spark.createDataFrame(b_rows, "k string, reason string")
+    b_keys = {k for k, _ in b_rows if k is not None}
+    semi = sorted(r.pos for r in relational.semi_join(a, b, ["k"], max_rows=limit).collect())
+    anti = sorted(r.pos for r in relational.anti_join(a, b, ["k"], max_rows=limit).collect())
+    assert semi == [i for i, k in enumerate(a_keys) if k in b_keys]
+    assert anti == [i for i, k in enumerate(a_keys) if k not in b_keys]
+    left = relational.skew_left_join(a, b, ["k"], max_rows=limit, max_hot_keys=2)
+    want = []
+    for i, k in enumerate(a_keys):
+        matches = [r for kk, r in b_rows if kk is not None and kk == k]
+        want.extend((i, r) for r in matches) if matches else want.append((i, None))
+    assert sorted(((r.pos, r.reason) for r in left.collect()), key=str) == sorted(want, key=str)
