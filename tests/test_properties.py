@@ -254,3 +254,37 @@ def test_joins_against_key_sets_follow_plain_equality(spark, a_keys, b_rows, lim
         matches = [r for kk, r in b_rows if kk is not None and kk == k]
         want.extend((i, r) for r in matches) if matches else want.append((i, None))
     assert sorted(((r.pos, r.reason) for r in left.collect()), key=str) == sorted(want, key=str)
+
+
+def _archive(members) -> bytes:
+    import io
+    import tarfile
+
+    buf = io.BytesIO()
+    with tarfile.open(fileobj=buf, mode="w:gz") as tar:
+        for name, body in members:
+            info = tarfile.TarInfo(name)
+            info.size = len(body)
+            tar.addfile(info, io.BytesIO(body))
+    return buf.getvalue()
+
+
+@settings(max_examples=200, deadline=None)
+@given(members=st.lists(st.tuples(st.text(alphabet="abc/é", min_size=1, max_size=8).filter(lambda n: not n.endswith("/")),
+                                  st.binary(max_size=300)), max_size=5),
+       cut=st.integers(min_value=0, max_value=2000),
+       flip=st.one_of(st.none(), st.integers(min_value=0, max_value=2000)))
+def test_archives_give_all_members_or_nothing(members, cut, flip):
+    from sqlweave.sources.archive import DamagedArchive, archive_members
+
+    data = _archive(members)
+    damaged = data[: min(cut, len(data))] if cut < len(data) else data
+    if flip is not None and flip < len(damaged):
+        damaged = damaged[:flip] + bytes([damaged[flip] ^ 0xFF]) + damaged[flip + 1:]
+    whole = [(name, body.decode("utf-8", errors="replace")) for name, body in members]
+    try:
+        got = archive_members(damaged)
+    except DamagedArchive:
+        assert damaged != data
+        return
+    assert got == whole
