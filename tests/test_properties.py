@@ -288,3 +288,33 @@ def test_archives_give_all_members_or_nothing(members, cut, flip):
         assert damaged != data
         return
     assert got == whole
+
+
+@settings(max_examples=300, deadline=None)
+@given(parts=st.lists(st.tuples(st.text(alphabet="ab {}$\\' \n", max_size=6),
+                                st.sampled_from(["x", "y", "date"])), max_size=5),
+       values=st.fixed_dictionaries({k: st.text(alphabet="$\\{}ab ${x}", max_size=6) for k in ["x", "y", "date"]}))
+def test_templates_fill_each_name_once_literally(parts, values):
+    from sqlweave.plans.templates import fill_template
+
+    template = "".join(text.replace("${", "$ {") + "${" + name + "}" for text, name in parts)
+    expected = "".join(text.replace("${", "$ {") + values[name] for text, name in parts)
+    assert fill_template(template, values) == expected
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.one_of(st.none(), st.text(alphabet="ab é,", max_size=4)),
+                               st.one_of(st.none(), st.integers(min_value=-5, max_value=10**12)),
+                               st.one_of(st.none(), st.text(alphabet="xy ", max_size=3))),
+                     min_size=1, max_size=12))
+def test_delimited_text_round_trip_keeps_columns_in_place(spark, rows):
+    from sqlweave.session import work_dir
+    from sqlweave.sinks.writers import delimited_text_sink
+    from sqlweave.sources.files import delimited_text_scan
+
+    df = spark.createDataFrame(rows, "a string, b bigint, c string")
+    path = work_dir(spark, "tsv-roundtrip")
+    delimited_text_sink(df, path)
+    back = delimited_text_scan(spark, path, "a, b, c").collect()
+    want = [tuple("" if v is None else str(v) for v in row) for row in rows]
+    assert sorted(tuple(r) for r in back) == sorted(want)
