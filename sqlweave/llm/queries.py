@@ -5,12 +5,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sqlweave.llm import repeated_passages
+from sqlweave.llm import benchmark_overlap, language, quality, repeated_passages
 from sqlweave.sources.tables import read_table
 
 
+def _id_remainder(parts: int) -> F.Column:
+    """Splits documents into parts by a checksum of the id, to hold some of them out of training."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
 def repeated_passage_cuts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, what is left once every 400-byte string found elsewhere is cut."""
     cut = repeated_passages.cut_repeats(read_table(spark, sf_dir, "documents"))
     digest = F.sha2(repeated_passages.joined_bytes(), 256)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", digest.alias("kept_sha256"))
+
+
+def benchmark_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the words that stand in a 10-word run of a benchmark item, and the items they come from."""
+    docs, items = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")
+    hit = benchmark_overlap.hit_words()
+    return benchmark_overlap.find_overlap(docs, items).select(
+        "doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"),
+    )
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality score of every document; a third of the ids is held out of training."""
+    docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    model = quality.fit_quality(docs, labels.where(_id_remainder(3) != 1))
+    return quality.score_quality(docs, model).select(
+        "doc_id", (_id_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document; a fifth of the ids is held out of training."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = language.fit_languages(docs.where(_id_remainder(5) != 0))
+    return language.predict_languages(docs, model).select(
+        "doc_id", (_id_remainder(5) == 0).alias("held_out"), "lang_pred", "score"
+    )
