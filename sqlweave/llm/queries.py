@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sqlweave.llm import benchmark_overlap, language, quality, repeated_passages
+from sqlweave.llm import benchmark_overlap, language, mixing, quality, repeated_passages, url_filters
 from sqlweave.sources.tables import read_table
 
 
@@ -51,3 +51,17 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return language.predict_languages(docs, model).select(
         "doc_id", (_id_remainder(5) == 0).alias("held_out"), "lang_pred", "score"
     )
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words taken of every document when sources are mixed 5 to 2 to 1 in turn, none more than three times."""
+    return mixing.mix_sources(read_table(spark, sf_dir, "documents"))
+
+
+#: Verdict and host/path of the URL rules; the longest that fits wins.
+URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Verdict on every page's URL, by rule or by its path template."""
+    return url_filters.judge_urls(read_table(spark, sf_dir, "pages"), URL_RULES)
