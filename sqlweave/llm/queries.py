@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sqlweave.llm import benchmark_overlap, language, mixing, quality, repeated_passages, url_filters
+from sqlweave.llm import similar_documents as near_copies
 from sqlweave.sources.tables import read_table
 
 
@@ -65,3 +66,8 @@ URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Verdict on every page's URL, by rule or by its path template."""
     return url_filters.judge_urls(read_table(spark, sf_dir, "pages"), URL_RULES)
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents linked by 80 percent common five-word shingles."""
+    return near_copies.similar_documents(read_table(spark, sf_dir, "documents"))
