@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sqlweave.llm.shared import stored, text_bytes
+from sqlweave.llm.shared import shipped, stored, text_bytes
 from sqlweave.operators.broadcast import measure
 
 # Word bytes lower-cased; every other ASCII byte parts words.
@@ -254,7 +254,7 @@ def remove_overlap(docs: DataFrame, items: DataFrame, max_share: float = 0.5, wi
     raw = F.col("text").cast("binary")
     pieces = F.zip_with(ends, starts, lambda a, b: F.substring(raw, a + 1, b - a).cast("string"))
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
-    kept = docs.join(found, docs["doc_id"] == found["__id"], "left").where(
+    kept = docs.join(shipped(found), docs["doc_id"] == found["__id"], "left").where(
         F.col("spans").isNull() | (hit_words() <= max_share * F.col("n_words"))
     )
     return kept.withColumn("text", text).select(*docs.columns)

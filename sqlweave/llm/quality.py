@@ -95,12 +95,12 @@ def fit_machine(
     rows: list[tuple[np.ndarray, np.ndarray]],
     labels: np.ndarray,
     factors: int = 8,
-    passes: int = 6,
+    steps: int = 600,
     batch: int = 128,
     rate: float = 0.1,
     decay: float = 1e-4,
 ) -> FactorisationMachine:
-    """Fit by gradient steps on the logistic loss; without two kinds of label the share of ones is all it knows."""
+    """Fit by about ``steps`` gradient steps on the logistic loss; without two kinds of label the share of ones is all it knows."""
     rng = np.random.default_rng(7)
     share = float(labels.mean()) if len(labels) else 0.5
     start = float(np.log((share + 1e-3) / (1 - share + 1e-3)))
@@ -111,7 +111,7 @@ def fit_machine(
         model.vectors[:] = 0
         return model
     seen_w, seen_v = np.full(SLOTS, 1e-2, np.float32), np.full((SLOTS, factors), 1e-2, np.float32)
-    for _ in range(passes):
+    for _ in range(-(-steps * batch // len(rows))):
         order = rng.permutation(len(rows))
         for at in range(0, len(rows), batch):
             part = order[at : at + batch]

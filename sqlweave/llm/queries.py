@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sqlweave.llm import benchmark_overlap, language, mixing, quality, repeated_passages, url_filters
+from sqlweave.llm import benchmark_overlap, captures, language, mixing, quality, repeated_passages, url_filters
+from sqlweave.llm import embedding_neighbours as embedding_links
 from sqlweave.llm import similar_documents as near_copies
+from sqlweave.llm.shared import stored
+from sqlweave.session import work_dir
 from sqlweave.sources.tables import read_table
 
 
@@ -71,3 +74,35 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents linked by 80 percent common five-word shingles."""
     return near_copies.similar_documents(read_table(spark, sf_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and groups of embeddings with the same label and a cosine of 0.98 or more."""
+    return embedding_links.link_embeddings(read_table(spark, sf_dir, "embeddings"))
+
+
+def capture_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page as read back from WARC files, found through their index by its URL."""
+    pages = read_table(spark, sf_dir, "pages")
+    folder = work_dir(spark, "capture-archive")
+    captures.write_archive(pages, folder)
+    index = captures.index_archive(captures.archive_files(spark, folder), work_dir(spark, "capture-index"))
+    places = captures.find_captures(pages.select(captures.capture_key().alias("key")), index)
+    read = captures.read_captures(places).select(
+        F.col("id").cast("bigint").alias("page_id"),
+        F.octet_length("payload").cast("bigint").alias("size"),
+        F.sha1("payload").alias("digest"),
+        "record_type",
+        F.col("refers_to").cast("bigint").alias("refers_to"),
+    )
+    read = stored(read, "read-captures")
+    full = read.where("record_type = 'response'").select(
+        F.col("page_id").alias("refers_to"), F.col("size").alias("full_size"), F.col("digest").alias("full_digest")
+    )
+    return read.join(full, "refers_to", "left").select(
+        "page_id",
+        F.coalesce("full_size", "size").alias("payload_bytes"),
+        F.coalesce("full_digest", "digest").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )

@@ -121,21 +121,25 @@ def repeated_windows(
     return out
 
 
-def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 400) -> DataFrame:
+def cut_repeats(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 400, whole_rows: bool = False
+) -> DataFrame:
     """Cut every byte that lies in a ``width``-byte string found at two or more places.
 
     Places may lie in one text or in two and may overlap; all of them are cut,
     judged on the input. Returns one row per document: the id column, n_bytes,
     n_removed, n_spans (stretches cut) and pieces, the remaining stretches as
     raw bytes in order. Null and empty texts have no bytes and one empty or no
-    piece. Ids must be unique and not null; texts must be below 2 GiB.
+    piece. Ids must be unique and not null; texts must be below 2 GiB. With
+    ``whole_rows`` the column row holds all columns of the input.
     """
     windows = repeated_windows(docs, id_col, text_col, width)
     runs = windows.groupBy("id").agg(F.collect_list(F.struct("first", "size")).alias("runs"))
     kind = windows.schema["id"].dataType.simpleString()
     schema = f"id {kind}, n_removed bigint, n_spans bigint, gaps array<struct<start:int,size:int>>"
     spans = shipped(stored(runs.mapInArrow(_merger(width), schema), "repeated-spans"))
-    texts = docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("bytes"))
+    row = [F.struct(*docs.columns).alias("row")] if whole_rows else []
+    texts = docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("bytes"), *row)
     joined = texts.join(spans, "id", "left")
     piece = F.transform("gaps", lambda g: F.substring(F.col("bytes"), g["start"] + 1, g["size"]))
     return joined.select(
@@ -144,6 +148,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
         F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
         F.when(F.col("gaps").isNull(), F.array("bytes")).otherwise(piece).alias("pieces"),
+        *(["row"] if whole_rows else []),
     )
 
 
@@ -152,11 +157,7 @@ def joined_bytes(pieces: str = "pieces") -> F.Column:
     return F.array_join(F.transform(pieces, lambda p: p.cast("string")), "").cast("binary")
 
 
-def joined_text(pieces: str = "pieces") -> F.Column:
+def joined_text(pieces: str = "pieces", n_spans: str = "n_spans") -> F.Column:
     """The pieces put together as text; a character that a cut split is left out."""
-    whole = F.transform(
-        pieces, lambda p: F.regexp_replace(F.make_valid_utf8(p.cast("string")), "^�+|�+$", "")
-    )
-    return F.when(F.size(pieces) == 1, F.make_valid_utf8(F.element_at(pieces, 1).cast("string"))).otherwise(
-        F.array_join(whole, "")
-    )
+    whole = F.transform(pieces, lambda p: F.regexp_replace(F.make_valid_utf8(p.cast("string")), "^\ufffd+|\ufffd+$", ""))
+    return F.when(F.col(n_spans) == 0, F.element_at(pieces, 1).cast("string")).otherwise(F.array_join(whole, ""))
