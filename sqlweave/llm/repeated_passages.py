@@ -2,9 +2,9 @@
 
 A suffix array built by prefix doubling ranks the text positions by ever longer
 strings and stops looking at a position once its string is unique. This module
-does the same over Spark: ranks are 64-bit names of strings, the strings double
-in length up to the wanted width, and after each step only positions whose
-string occurs again, in other surroundings, go on. Two things keep the early
+does the same over Spark: ranks are 64-bit names of strings, the strings grow
+from half the wanted width to all of it, and after each step only positions
+whose string occurs again, in other surroundings, go on. Two things keep the early
 steps small. Of the strings inside a window only the one with the least name
 stands for it, which equal windows share; neighbouring windows with the same
 one form a group. And when whole groups are equal, all of them are known to be
@@ -95,7 +95,7 @@ def repeated_windows(
 
     Returns rows of id, first (0-based byte offset) and size (windows in the
     run). ``first_length`` is the length of the strings ranked first, half the
-    width by default; it doubles until it reaches the width.
+    width by default. Each step then leaves a quarter of what lacks to the width.
     """
     texts = docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
@@ -103,18 +103,23 @@ def repeated_windows(
     length, source, found = min(first_length or -(-width // 2), width), texts, []
     while True:
         groups = stored(source.mapInArrow(_ranker(width, length), schema), "ranked-strings")
-        equal = groups.groupBy("name", "whole").agg(
-            F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "first", "size")).alias("one")
+        names = groups.groupBy("name").agg(
+            F.count(F.lit(1)).alias("n"), (F.min("whole") < F.max("whole")).alias("mixed")
         )
-        again = equal.where("n > 1").select("name", "whole")
-        found.append(groups.join(again, ["name", "whole"], "left_semi").select("id", "first", "size"))
+        again = stored(groups.join(names.where("n > 1").drop("n"), "name"), "repeated-strings")
+        found.append(again.where("NOT mixed").select("id", "first", "size"))
         if length == width:
             break
-        mixed = groups.groupBy("name").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a < b")
-        open_runs = equal.join(mixed.select("name"), "name", "left_semi").select("one.*")
-        runs = open_runs.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("first", "size"))).alias("runs"))
+        kinds = again.where("mixed").groupBy("name", "whole").agg(
+            F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "first", "size")).alias("one")
+        )
+        kinds = stored(kinds, "mixed-strings")
+        equal = kinds.where("n > 1").select("name", "whole")
+        found.append(again.where("mixed").join(equal, ["name", "whole"], "left_semi").select("id", "first", "size"))
+        runs = kinds.select("one.*").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("first", "size"))).alias("runs"))
         source = texts.join(shipped(stored(runs, "open-strings")), "id").select("id", "text", "runs")
-        length = min(2 * length, width)
+        gap = width - length
+        length = width if gap <= width // 32 else width - gap // 4
     out = found[0]
     for more in found[1:]:
         out = out.unionByName(more)
