@@ -60,10 +60,10 @@ def shingle_sets(data: np.ndarray, edges: np.ndarray, width: int) -> list[np.nda
             np.not_equal(own[1:], own[:-1], out=fresh[1:])
             sets.append(own[fresh])
         elif b > a:
-            value = np.uint64(b - a)
+            value = np.full(1, b - a, np.uint64)
             for w in words[a:b]:
-                value = (value * _STEP + w) & np.uint64((1 << 64) - 1)
-            sets.append(mixed(np.array([value])))
+                value = value * _STEP + w
+            sets.append(mixed(value))
         else:
             sets.append(rolled[:0])
     return sets

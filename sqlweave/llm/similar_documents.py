@@ -4,16 +4,16 @@ One minus the Jaccard similarity is a distance. Nearly all documents are at
 distance one from each other, so regions around whole documents would not part
 them. Regions here surround single shingles: a document enters the regions of
 its rarest shingles, so many of them that no similar document can avoid all.
-Inside a region, a few documents are pivots that the others are compared with.
-Documents found to belong together need no further comparison with each other,
-and what is left of the region is joined again with new pivots until nothing
-is. Parity sketches give a lower bound of the distance, which settles most
-comparisons without the sets; the others are counted exactly.
+Inside a region, the others are first compared with one pivot document.
+Documents found to belong together need no further comparison with each other.
+What is left of a region is joined again, each document with the nearest one of
+another component, until that finds nothing new; a last round takes all pairs
+that may still be similar. Parity sketches give a lower bound of the distance,
+which settles most comparisons without the sets; the others are counted exactly.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +28,8 @@ from sqlweave.llm.shingles import shingle_sets
 # Shingles known as frequent: found in so many texts, and at most so many of them. They only set
 # the order in which shingles are taken, which makes regions small; any order gives the same result.
 OFTEN, MAX_FREQUENT = 16, 200_000
-# Pivots of a region in each round after the first.
-PIVOTS = 32
+# Documents of a region compared in one task; larger regions are cut into tiles of two such parts.
+TILE = 4096
 
 
 def _name(own: np.ndarray) -> int:
@@ -39,8 +39,8 @@ def _name(own: np.ndarray) -> int:
 
 
 def _sketch(own: np.ndarray) -> bytes:
-    """Parity of the number of members in each of about as many slots as there are members."""
-    slots = 1 << max(6, int(len(own) - 1).bit_length())
+    """Parity of the number of members in each slot, with two to four times as many slots as members."""
+    slots = 1 << max(6, int(2 * len(own) - 1).bit_length())
     return np.packbits(np.bincount((own & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1).tobytes()
 
 
@@ -177,23 +177,102 @@ def _regions(texts: DataFrame, summaries: DataFrame, width: int, percent: int) -
     return stored(placed, "shared-regions")
 
 
-def _pairs(regions: DataFrame, roots: DataFrame | None, done: int, percent: int) -> DataFrame:
+def _close_pairs(rows: pa.Table, percent: int, nearest: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a region's documents from different components that may be similar, by their sketches.
+
+    With ``nearest``, only the nearest such partner of each document.
+    """
+    size, root, node = (rows[c].to_numpy() for c in ("size", "root", "node"))
+    order = np.argsort(size, kind="stable")
+    size, root, node = size[order], root[order], node[order]
+    sketches = rows["sketch"].take(pa.array(order)).to_pylist()
+    length = np.array([len(x) for x in sketches])
+    full, half, start = {}, {}, {}
+    for words in np.unique(length).tolist():
+        own = np.flatnonzero(length == words)
+        start[words] = int(own[0])
+        full[words] = np.frombuffer(b"".join(sketches[own[0] : own[-1] + 1]), np.uint8).reshape(len(own), words)
+        half[words] = full[words][:, : words // 2] ^ full[words][:, words // 2 :]
+    upto = np.searchsorted(size, size * 100 // percent, "right")
+    best, partner = np.full(len(size), np.inf), np.full(len(size), -1)
+    firsts, seconds = [], []
+    for i in range(len(size) - 1):
+        if upto[i] <= i + 1 or (root[i + 1 : upto[i]] == root[i]).all():
+            continue
+        words, own = int(length[i]), full[int(length[i])][i - start[int(length[i])]]
+        near = full[words][i + 1 - start[words] : upto[i] - start[words]]
+        differ = [np.bitwise_count(near ^ own).sum(axis=1)]
+        if i + 1 + len(near) < upto[i]:
+            rest = half[2 * words][: upto[i] - start[2 * words]]
+            differ.append(np.bitwise_count(rest ^ own).sum(axis=1))
+        differ = np.concatenate(differ).astype(np.int64)
+        total = size[i] + size[i + 1 : upto[i]].astype(np.int64)
+        may = ((100 + percent) * differ <= (100 - percent) * total) & (root[i + 1 : upto[i]] != root[i])
+        at = np.flatnonzero(may)
+        if not nearest:
+            firsts.append(np.full(len(at), i))
+            seconds.append(at + i + 1)
+        elif len(at):
+            share = differ[at] / total[at]
+            k = int(share.argmin())
+            if share[k] < best[i]:
+                best[i], partner[i] = share[k], at[k] + i + 1
+            better = share < best[at + i + 1]
+            best[at[better] + i + 1], partner[at[better] + i + 1] = share[better], i
+    if nearest:
+        firsts, seconds = [np.flatnonzero(partner >= 0)], [partner[partner >= 0]]
+    none = np.zeros(0, np.int64)
+    a, b = node[np.concatenate([none, *firsts])], node[np.concatenate([none, *seconds])]
+    return np.minimum(a, b), np.maximum(a, b)
+
+
+def _region_starts(table: pa.Table) -> np.ndarray:
+    """First row of each region and tile."""
+    shingle, tile = table["shingle"].to_numpy(), table["tile"].to_numpy()
+    return np.flatnonzero(np.append(True, (shingle[1:] != shingle[:-1]) | (tile[1:] != tile[:-1])))
+
+
+def _compared(percent: int, nearest: bool):
+    """Arrow task over rows sorted by region and tile: the pairs of each that may be similar."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pairs(table: pa.Table, ends: np.ndarray) -> pa.RecordBatch:
+            found = [_close_pairs(table.slice(a, b - a), percent, nearest) for a, b in zip(ends, ends[1:], strict=False)]
+            none = [(np.zeros(0, np.int64),) * 2]
+            a, b = (np.concatenate(x) for x in zip(*(found or none), strict=True))
+            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+        held = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            table = pa.Table.from_batches([batch])
+            table = (table if held is None else pa.concat_tables([held, table])).combine_chunks()
+            starts = _region_starts(table)  # the last region may go on in the next batch
+            held = table.slice(int(starts[-1]))
+            yield pairs(table, starts)
+        if held is not None:
+            yield pairs(held, np.array([0, len(held)]))
+
+    return run
+
+
+def _pairs(regions: DataFrame, roots: DataFrame | None, sketches: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs to compare next: a and b. Members of one component are left out."""
-    close = lambda x, y: (100 * F.least(x, y)) >= (percent * F.greatest(x, y))
     if roots is None:
-        rows = regions.where("place > 1").where(close(F.col("size"), F.col("first.size")))
+        small, large = F.least("size", "first.size"), F.greatest("size", "first.size")
+        rows = regions.where("place > 1").where(100 * small >= percent * large)
         return rows.select(F.col("first.node").alias("a"), F.col("node").alias("b")).distinct()
     labelled = regions.join(shipped(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
     still = labelled.groupBy("shingle").agg(
         F.min("root").alias("lo"), F.max("root").alias("hi"), F.max("place").alias("places")
-    ).where((F.col("lo") < F.col("hi")) & (F.col("places") > done + 1))
-    rows = labelled.join(still.select("shingle"), "shingle", "left_semi")
-    pivots = rows.where((F.col("place") > done) & (F.col("place") <= done + PIVOTS)).select(
-        "shingle", F.col("node").alias("a"), F.col("root").alias("a_root"), F.col("place").alias("a_place"),
-        F.col("size").alias("a_size"),
-    )
-    met = rows.join(pivots, "shingle").where("place > a_place AND root <> a_root")
-    return met.where(close(F.col("size"), F.col("a_size"))).select("a", F.col("node").alias("b")).distinct()
+    ).where("lo < hi AND places > 2")
+    parts, part = F.ceil(F.col("places") / TILE), F.floor((F.col("place") - 1) / TILE)
+    tiles = F.transform(F.sequence(F.lit(0), parts - 1), lambda c: F.least(part, c) * parts + F.greatest(part, c))
+    rows = labelled.join(still.select("shingle", "places"), "shingle").withColumn("tile", F.explode(tiles))
+    rows = rows.join(sketches.select("node", "sketch"), "node").select("shingle", "tile", "node", "size", "root", "sketch")
+    rows = rows.repartition("shingle", "tile").sortWithinPartitions("shingle", "tile")
+    return rows.mapInArrow(_compared(percent, nearest), "a bigint, b bigint").distinct()
 
 
 def _links(pairs: DataFrame, texts: DataFrame, different: DataFrame, width: int, percent: int) -> DataFrame:
@@ -239,21 +318,18 @@ def similar_documents(
         "different-sets",
     )
     regions = _regions(texts, summaries, width, percent)
-    links, roots, done = None, None, 0
+    roots, nearest = None, True
     while True:
-        pairs = stored(_pairs(regions, roots, done, percent), "pivot-pairs")
-        if pairs.isEmpty() and (done == 0 or regions.where(F.col("place") > done + PIVOTS).isEmpty()):
-            break
+        pairs = stored(_pairs(regions, roots, different, percent, nearest), "close-pairs")
         found = stored(_links(pairs, texts, different, width, percent), "similar-pairs")
-        links = found if links is None else links.unionByName(found)
-        roots = components(links)
-        links = roots.toDF("a", "b")
-        done += 1 if done == 0 else PIVOTS
+        new = not found.isEmpty()
+        if new or roots is None:
+            roots = components(found if roots is None else found.unionByName(roots.toDF("a", "b")))
+        if not nearest:
+            break
+        nearest = new
     named = summaries.select("id", "n_shingles", "node")
-    if roots is None:
-        grouped = named.withColumn("root", F.col("node"))
-    else:
-        grouped = named.join(shipped(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    grouped = named.join(shipped(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = grouped.where("root is not null").groupBy("root").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("n"))
     least = shipped(stored(least.where("n > 1").drop("n"), "component-ids"))
     return grouped.join(least, "root", "left").select(

@@ -33,9 +33,9 @@ def brute(rows, width, percent):
     return {k: (len(s), find(k)) for k, s in sets.items()}
 
 
-@pytest.mark.parametrize(("pivots", "often"), [(32, 16), (5, 2)])
-def test_groups_equal_those_of_all_pairs(spark, monkeypatch, pivots, often):
-    monkeypatch.setattr(module, "PIVOTS", pivots)
+@pytest.mark.parametrize(("tile", "often"), [(4096, 16), (7, 2)])
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, tile, often):
+    monkeypatch.setattr(module, "TILE", tile)
     monkeypatch.setattr(module, "OFTEN", often)
     rng = random.Random(8)
     # Made-up texts: families of near copies around the limit, chains, a shared passage, repeats and odd ones.
