@@ -7,7 +7,7 @@ its rarest shingles, so many of them that no similar document can avoid all.
 Inside a region, the others are first compared with one pivot document.
 Documents found to belong together need no further comparison with each other.
 What is left of a region is joined again, each document with the nearest one of
-another component, until that finds nothing new; a last round takes all pairs
+another component, as long as that links many; a last round takes all pairs
 that may still be similar. Parity sketches give a lower bound of the distance,
 which settles most comparisons without the sets; the others are counted exactly.
 """
@@ -322,12 +322,12 @@ def similar_documents(
     while True:
         pairs = stored(_pairs(regions, roots, different, percent, nearest), "close-pairs")
         found = stored(_links(pairs, texts, different, width, percent), "similar-pairs")
-        new = not found.isEmpty()
-        if new or roots is None:
+        linked = found.count()
+        if linked or roots is None:
             roots = components(found if roots is None else found.unionByName(roots.toDF("a", "b")))
         if not nearest:
             break
-        nearest = new
+        nearest = linked > pairs.count() / 4  # while that still joins many components
     named = summaries.select("id", "n_shingles", "node")
     grouped = named.join(shipped(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = grouped.where("root is not null").groupBy("root").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("n"))
