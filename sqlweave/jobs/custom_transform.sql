@@ -1,4 +1,4 @@
 SELECT join_key_, min(dt) AS first_dt, count(*) AS n_rows FROM (
-  SELECT dt, join_key_ FROM click_log WHERE dt BETWEEN '2024-03-01' AND '2024-03-14'
-  UNION ALL SELECT dt, join_key_ FROM flagged_keys WHERE dt BETWEEN '2024-03-01' AND '2024-03-14')
+  SELECT dt, join_key_ FROM click_log
+  UNION ALL SELECT dt, join_key_ FROM flagged_keys)
 WHERE join_key_ IS NOT NULL GROUP BY join_key_

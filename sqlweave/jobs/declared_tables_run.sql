@@ -1,3 +1,3 @@
 SELECT dt, count(*) AS n_rows, count(DISTINCT join_key_) AS n_keys FROM (
-  SELECT dt, join_key_ FROM click_log WHERE dt BETWEEN '2024-03-03' AND '2024-03-09'
-  UNION ALL SELECT dt, join_key_ FROM flagged_keys WHERE dt BETWEEN '2024-03-03' AND '2024-03-09') GROUP BY dt
+  SELECT dt, join_key_ FROM click_log
+  UNION ALL SELECT dt, join_key_ FROM flagged_keys) GROUP BY dt

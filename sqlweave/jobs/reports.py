@@ -15,6 +15,9 @@ from sqlweave.jobs.flags import flagged
 from sqlweave.plans.declared import DeclaredRun, Definitions, StepContext, output
 from sqlweave.session import work_dir
 
+# The range of days read unless a run names its own: all of them.
+FIRST_DAY, LAST_DAY = "0001-01-01", "9999-12-31"
+
 # Flagged clicks per day and device: every click row, and those whose key is listed that day.
 FLAGGED_CLICKS_BY_DEVICE = """
 SELECT c.dt, c.device, count(*) AS clicks, count(f.join_key_) AS flagged_clicks
@@ -30,8 +33,8 @@ def click_definitions(spark: SparkSession, root: str) -> Definitions:
     defs = Definitions()
     defs.frame("click_log", clicks(spark, root))
     defs.frame("flagged_keys", flagged(spark, root))
-    defs.variable("first_day", "2024-03-01")
-    defs.variable("last_day", "2024-03-14")
+    defs.variable("first_day", FIRST_DAY)
+    defs.variable("last_day", LAST_DAY)
     defs.column_group("day_key", ["dt", "join_key_"])
     defs.sql(
         "clicks_in_range",
@@ -63,7 +66,7 @@ KEYS_PER_DAY = (
 
 
 def declared_tables_run(
-    spark: SparkSession, root: str, first_day: str = "2024-03-03", last_day: str = "2024-03-09"
+    spark: SparkSession, root: str, first_day: str = FIRST_DAY, last_day: str = LAST_DAY
 ) -> DataFrame:
     """A declared run with variables, a column group, a union and two outputs.
 

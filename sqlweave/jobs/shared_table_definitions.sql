@@ -1,2 +1,2 @@
 SELECT dt, device, count(DISTINCT join_key_) AS n_keys FROM click_log
-WHERE dt BETWEEN '2024-03-01' AND '2024-03-14' GROUP BY dt, device
+GROUP BY dt, device

@@ -150,7 +150,7 @@ def _salted_join(
     )
     step = a.join(hot, _null_safe(a, hot, keys, hot_names), "left")
     is_hot = F.col("__hot_hit").isNotNull()
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in a.columns]), F.lit(SALTS)).cast("int")
+    salt = F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)).cast("int")
     routed = step.withColumn("__route", F.when(is_hot, -1 - salt).otherwise(F.lit(0)))
     cond = _null_safe(routed, cold, keys, names) & (routed["__route"] == cold["__cold_route"])
     joined = routed.join(cold, cond, "left")

@@ -67,13 +67,13 @@ def union_distinct(frames: list[DataFrame]) -> DataFrame:
 
 
 def intersect_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Distinct rows found in both inputs (NULLs compare equal)."""
-    return a.intersect(b)
+    """Distinct rows found in both inputs (NULLs compare equal); repeats go before the join."""
+    return a.distinct().intersect(b.distinct())
 
 
 def except_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
     """Distinct rows of ``a`` absent from ``b`` (NULLs compare equal)."""
-    return a.subtract(b)
+    return a.distinct().subtract(b.distinct())
 
 
 # Hot keys handled by shipping on the shuffle path of a left join: at most this many keys.
@@ -115,7 +115,7 @@ def skew_left_join(
     hot_side = b_hot.select(*keys, *hot_cols, F.lit(True).alias("__hot"))
     marked = F.broadcast(hot_keys.withColumn("__is_hot", F.lit(True)))
     step = a.join(marked, on=keys, how="left").join(F.broadcast(hot_side), on=keys, how="left")
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in a.columns]), F.lit(SALTS)).cast("int")
+    salt = F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)).cast("int")
     routed = step.withColumn("__route", F.when(F.col("__is_hot"), -1 - salt).otherwise(F.lit(0)))
     cold_side = b.select(*keys, *[F.col(c).alias(f"__c_{c}") for c in extra], F.lit(0).alias("__route"))
     joined = routed.join(cold_side, on=[*keys, "__route"], how="left")

@@ -78,11 +78,9 @@ def spread_sample(
 
 
 def _join_back(df: DataFrame, order: str, strata: DataFrame) -> DataFrame:
-    picked = strata.groupBy("stratum").agg(F.min(F.struct("h", order)).alias("best")).select(
-        "stratum", F.col("best")[order].alias(order)
-    )
+    picked = strata.groupBy("stratum").agg(F.min_by(order, "h").alias("__key"))
     # At most n keys are picked; copies of a row share the key, so one copy stands for it.
-    rows = df.join(F.broadcast(picked), order).dropDuplicates([order, "stratum"])
+    rows = df.join(F.broadcast(picked), F.col(order).eqNullSafe(F.col("__key"))).dropDuplicates([order, "stratum"])
     return rows.select("stratum", *df.columns)
 
 

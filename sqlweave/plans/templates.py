@@ -38,14 +38,14 @@ def fill_template(
     variables: Mapping[str, str],
     column_groups: Mapping[str, list[str]] | None = None,
 ) -> str:
-    """Replace every ``${name}`` in one pass; unknown names raise."""
+    """Replace every ``${name}`` in one pass; names without a value, or with None, raise."""
     groups = column_groups or {}
     missing = []
     for name in variables_in(template):
         if name.startswith(GROUP_PREFIX):
             if name[len(GROUP_PREFIX):] not in groups:
                 missing.append(name)
-        elif name not in variables:
+        elif variables.get(name) is None:
             missing.append(name)
     if missing:
         raise UnresolvedVariable(f"no value for {', '.join(missing)} in: {template}")
