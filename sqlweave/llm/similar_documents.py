@@ -6,9 +6,9 @@ them. Regions here surround single shingles: a document enters the regions of
 its rarest shingles, so many of them that no similar document can avoid all.
 Inside a region, the others are first compared with one pivot document.
 Documents found to belong together need no further comparison with each other.
-What is left of a region is joined again, each document with the nearest one of
-another component, as long as that links many; a last round takes all pairs
-that may still be similar. Parity sketches give a lower bound of the distance,
+What is left is joined again, each document with the nearest one of another
+component in its largest region, as long as that links many; a last round takes
+all pairs of all regions that may still be similar. Parity sketches give a lower bound of the distance,
 which settles most comparisons without the sets; the others are counted exactly.
 """
 
@@ -267,6 +267,10 @@ def _pairs(regions: DataFrame, roots: DataFrame | None, sketches: DataFrame, per
     still = labelled.groupBy("shingle").agg(
         F.min("root").alias("lo"), F.max("root").alias("hi"), F.max("place").alias("places")
     ).where("lo < hi AND places > 2")
+    if nearest:  # one region for each document, the largest; the last round takes all of them
+        sized = labelled.join(still.select("shingle", "places"), "shingle").groupBy("node")
+        chosen = sized.agg(F.max(F.struct("places", "shingle")).alias("in")).select("node", "in.shingle")
+        labelled = labelled.join(chosen, ["node", "shingle"])
     parts, part = F.ceil(F.col("places") / TILE), F.floor((F.col("place") - 1) / TILE)
     tiles = F.transform(F.sequence(F.lit(0), parts - 1), lambda c: F.least(part, c) * parts + F.greatest(part, c))
     rows = labelled.join(still.select("shingle", "places"), "shingle").withColumn("tile", F.explode(tiles))
@@ -322,12 +326,12 @@ def similar_documents(
     while True:
         pairs = stored(_pairs(regions, roots, different, percent, nearest), "close-pairs")
         found = stored(_links(pairs, texts, different, width, percent), "similar-pairs")
-        linked = found.count()
-        if linked or roots is None:
-            roots = components(found if roots is None else found.unionByName(roots.toDF("a", "b")))
+        linked, first = found.count(), roots is None
+        if linked or first:
+            roots = components(found if first else found.unionByName(roots.toDF("a", "b")))
         if not nearest:
             break
-        nearest = linked > pairs.count() / 4  # while that still joins many components
+        nearest = first or linked > pairs.count() / 4  # while that still joins many components
     named = summaries.select("id", "n_shingles", "node")
     grouped = named.join(shipped(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = grouped.where("root is not null").groupBy("root").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("n"))
