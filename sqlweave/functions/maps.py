@@ -57,8 +57,3 @@ def merge_maps_ordered(
         .agg(F.max(latest_struct(order_col)).alias(BEST))
     )
     return _collect(per_name, keys, F.col(BEST)["v"], out or map_col)
-
-
-def map_names(df: DataFrame, map_col: str) -> DataFrame:
-    """Distinct map keys occurring in a map column."""
-    return df.select(F.explode(F.map_keys(map_col)).alias("name")).distinct()

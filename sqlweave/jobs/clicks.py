@@ -53,12 +53,12 @@ def daily_id_frequency_split(
     """Count one day's click rows per join key; show keys seen once and keys seen more often.
 
     Two console outputs (``single``, up to 100 rows; ``multiple``, up to 50)
-    share the per-key count table, which is computed once and released after
-    both. The two outputs split the count table without overlap, so the
+    share the per-key count table, which is computed once and kept in the
+    checkpoint folder. The two outputs split the count table without overlap, so the
     count table with its bucket is returned: the rows of both outputs, from
     one aggregation. Only the day's rows are read.
     """
-    run = DeclaredRun(spark, frequency_definitions(clicks(spark, root)), {"date": date})
+    run = DeclaredRun(spark, frequency_definitions(clicks(spark, root)), {"date": date}, share="checkpoint")
     run.run([output("single", show=100), output("multiple", show=50)], dry_run=dry_run)
     return run.frames["id_count"]
 

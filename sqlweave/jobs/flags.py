@@ -69,14 +69,10 @@ def flag_side_sizes(spark: SparkSession, root: str) -> DataFrame:
 
 def matched_share_by_event(spark: SparkSession, root: str) -> DataFrame:
     """Per day and event: rows, rows whose key is flagged that day (NULL matching NULL), and the share."""
-    flagged_rows, _ = mf.match_flag(
-        clicks(spark, root).select("dt", "event_id", "join_key_"),
-        flagged(spark, root),
-        ["dt", "join_key_"],
-        "hit",
-    )
-    out = flagged_rows.groupBy("dt", "event_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("hit").cast("long").alias("n_matched")
+    counts = clicks(spark, root).groupBy("dt", "event_id", "join_key_").agg(F.count(F.lit(1)).alias("rows"))
+    hits, _ = mf.match_flag(counts, flagged(spark, root), ["dt", "join_key_"], "hit")
+    out = hits.groupBy("dt", "event_id").agg(
+        F.sum("rows").alias("n"), F.sum(F.col("rows") * F.col("hit")).alias("n_matched")
     )
     return out.withColumn("share", F.col("n_matched") / F.col("n"))
 

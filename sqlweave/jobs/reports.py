@@ -77,7 +77,7 @@ def declared_tables_run(
     defs = Definitions().include(click_definitions(spark, root))
     defs.sql("clicks_keys", "SELECT ${COLUMN_GROUP.day_key} FROM clicks_in_range", inputs="clicks_in_range")
     defs.sql("keys_per_day", KEYS_PER_DAY, inputs="clicks_keys, flagged_in_range", union="day_keys")
-    run = DeclaredRun(spark, defs, {"first_day": first_day, "last_day": last_day})
+    run = DeclaredRun(spark, defs, {"first_day": first_day, "last_day": last_day}, share="checkpoint")
     outputs = [
         output("keys_files", "keys_per_day", to="files", path=work_dir(spark, "keys-per-day"), fmt="orc"),
         output("keys_view", "keys_per_day", to="view"),

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sqlweave.functions import maps
-from sqlweave.functions.aggregates import map_agg_macro, map_vocabulary
 from sqlweave.operators.timeseries import DAY_MS, epoch_ms
 from sqlweave.plans.declared import DeclaredRun, Definitions, output
 from sqlweave.sources.tables import read_table
@@ -29,20 +28,16 @@ def map_agg_unordered(spark: SparkSession, root: str) -> DataFrame:
 def map_agg_in_sql(spark: SparkSession, root: str) -> DataFrame:
     """``map_agg`` called by name from table SQL next to ``count(*)``.
 
-    The aggregate is registered for the run before its SQL runs; it expands
-    to mergeable per-name maxima over the column's score-name vocabulary.
+    Every declared run knows the aggregate; any number of score names is merged.
     """
-    scores = score_maps(spark, root)
     defs = Definitions()
-    defs.frame("score_maps", scores)
+    defs.frame("score_maps", score_maps(spark, root))
     defs.sql(
         "merged",
         "SELECT join_key_, count(*) AS n, map_agg(scores) AS scores FROM score_maps GROUP BY join_key_",
         inputs="score_maps",
     )
-    macro = map_agg_macro(map_vocabulary(scores, "scores"))
-    run = DeclaredRun(spark, defs, aggregates={"map_agg": macro})
-    return run.run([output("merged", to="view")])["merged"]
+    return DeclaredRun(spark, defs).run([output("merged", to="view")])["merged"]
 
 
 def user_score_snapshot(

@@ -21,14 +21,15 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from sqlweave.functions.aggregates import AggregateMacro, expand_aggregates
+from sqlweave.functions.aggregates import AggregateMacro, expand_aggregates, run_with_aggregates
 from sqlweave.plans.column_groups import ColumnGroups
-from sqlweave.plans.templates import fill_template, run_sql
+from sqlweave.plans.templates import fill_template
 from sqlweave.session import cut_lineage
 from sqlweave.sinks import writers
 from sqlweave.sources import files
 
 Transform = Callable[["StepContext"], DataFrame]
+OUTPUT_KINDS = ("console", "files", "text", "table", "view")
 
 
 class DeclarationError(ValueError):
@@ -192,6 +193,7 @@ class DeclaredRun:
         self.frames: dict[str, DataFrame] = {}
         self.persisted: list[str] = []
         self.final_sql: dict[str, str] = {}
+        self.hidden: dict[str, DataFrame | None] = {}
 
     # -- planning -------------------------------------------------------
     def _parents(self, table: Table) -> tuple[str, ...]:
@@ -243,8 +245,12 @@ class DeclaredRun:
                 if text:
                     self._fill(text)
         for out in outputs:
+            if out.to not in OUTPUT_KINDS:
+                raise DeclarationError(f"unknown output kind {out.to!r}")
             if out.path:
                 self._fill(out.path)
+            elif out.to in ("files", "text"):
+                raise DeclarationError(f"output {out.name!r} needs a path")
         return order
 
     # -- building -------------------------------------------------------
@@ -274,19 +280,28 @@ class DeclaredRun:
         union = None
         if table.union:
             union = reduce(DataFrame.union, [inputs[n] for n in table.inputs])
-            union.createOrReplaceTempView(table.union)
+            self._publish(table.union, union)
         if table.kind == "transform":
             ctx = StepContext(spark, table.name, inputs, union, dict(self.variables))
             return table.transform(ctx)
         query = expand_aggregates(self._fill(table.sql), self.aggregates)
         self.final_sql[table.name] = query
         try:
-            return run_sql(spark, query)
+            return run_with_aggregates(spark, query)
         except AnalysisException as exc:
             raise DeclarationError(f"table {table.name!r} does not analyze: {exc}\nSQL: {query}") from exc
 
     def build(self, outputs: list[Output], cache: bool = True) -> dict[str, DataFrame]:
+        """Build the tables that the outputs need. ``release`` ends their caching and views."""
         order = self.check(outputs)
+        try:
+            self._build_all(order, outputs, cache)
+        except Exception:
+            self.release()
+            raise
+        return self.frames
+
+    def _build_all(self, order: list[str], outputs: list[Output], cache: bool) -> None:
         self.register_functions()
         counts = self.consumers(order, outputs)
         for name in order:
@@ -299,15 +314,29 @@ class DeclaredRun:
                     df = cut_lineage(df)
                 else:
                     df = df.persist()
+                    self.frames[name] = df
                     self.persisted.append(name)
-            df.createOrReplaceTempView(name)
+            self._publish(name, df)
             self.frames[name] = df
-        return self.frames
+
+    def _publish(self, name: str, df: DataFrame) -> None:
+        """Make a table known to later SQL of this run, remembering the caller's view of that name."""
+        catalog = self.spark.catalog
+        if name not in self.hidden:
+            taken = catalog.tableExists(name) and catalog.getTable(name).isTemporary
+            self.hidden[name] = self.spark.table(name) if taken else None
+        df.createOrReplaceTempView(name)
 
     def release(self) -> None:
+        """End caching, drop the run's own views and bring back those they replaced."""
         for name in self.persisted:
             self.frames[name].unpersist()
         self.persisted.clear()
+        for name, former in self.hidden.items():
+            self.spark.catalog.dropTempView(name)
+            if former is not None:
+                former.createOrReplaceTempView(name)
+        self.hidden.clear()
 
     # -- running --------------------------------------------------------
     def write(self, out: Output) -> DataFrame:
@@ -324,8 +353,7 @@ class DeclaredRun:
                                path=location, partitions=out.partitions)
         elif out.to == "view":
             writers.register_view(df, out.name)
-        else:
-            raise DeclarationError(f"unknown output kind {out.to!r}")
+            self.hidden.pop(out.name, None)  # published on purpose, so it stays
         return df
 
     def run(self, outputs: list[Output], dry_run: bool = False) -> dict[str, DataFrame]:
@@ -336,6 +364,7 @@ class DeclaredRun:
         """
         self.build(outputs, cache=not dry_run)
         if dry_run:
+            self.release()
             return {o.name: self.frames[o.table] for o in outputs}
         try:
             for out in outputs:

@@ -6,7 +6,7 @@ import os
 
 import pandas as pd
 import pytest
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import pandas_udf, udf
 
 from sqlweave.plans.column_groups import ColumnGroups
 from sqlweave.plans.declared import DeclarationError, DeclaredRun, Definitions, output
@@ -226,3 +226,33 @@ def test_shared_table_can_be_cut_to_the_checkpoint_folder(spark, daily_ids, tmp_
     plan = out["multiple"]._jdf.queryExecution().executedPlan().toString()
     assert "Scan ExistingRDD" in plan or "LogicalRDD" in plan
     assert [tuple(r) for r in out["multiple"].collect()] == [("b", 2)]
+
+
+def test_run_leaves_the_callers_views_and_checks_outputs_first(spark, tmp_path):
+    spark.createDataFrame([("mine",)], "who string").createOrReplaceTempView("step")
+    defs = Definitions().frame("source", spark.createDataFrame([(1,)], "x int"))
+    defs.sql("step", "SELECT x + 1 AS y FROM source", inputs="source")
+    run = DeclaredRun(spark, defs)
+    assert run.run([output("result", "step", to="view")])["result"].first().y == 2
+    assert spark.table("step").first().who == "mine"
+    assert not spark.catalog.tableExists("source")
+    target = tmp_path / "written"
+    with pytest.raises(DeclarationError, match="unknown output kind"):
+        run.run([output("step", to="files", path=str(target)), output("other", "step", to="nowhere")])
+    assert not target.exists()
+
+
+def test_returned_shared_table_is_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @udf("int")
+    def counted(x):
+        seen.add(1)
+        return x
+
+    defs = Definitions().frame("t", spark.range(100).select(counted("id").alias("x")))
+    defs.sql("shared", "SELECT x, count(*) AS n FROM t GROUP BY x", inputs="t")
+    run = DeclaredRun(spark, defs, share="checkpoint")
+    out = run.run([output("one", "shared", show=1), output("two", "shared", to="view")])
+    assert out["two"].count() == 100
+    assert seen.value == 100
