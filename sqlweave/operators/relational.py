@@ -79,6 +79,21 @@ def except_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
 # Hot keys handled by shipping on the shuffle path of a left join: at most this many keys.
 MAX_HOT_KEYS = 10_000
 SALTS = 1024
+# Parts into which a hot key is split when its matches are too many to ship; they are repeated for each.
+SPLITS = 16
+
+
+def _split_left_join(a: DataFrame, b: DataFrame, keys: list[str], hot_keys: DataFrame) -> DataFrame:
+    """Shuffle left join in which every hot key of ``a`` is spread over ``SPLITS`` join keys."""
+    hot = F.broadcast(hot_keys.withColumn("__is_hot", F.lit(True)))
+    part = F.pmod(F.monotonically_increasing_id(), F.lit(SPLITS)).cast("int")
+    no_key = reduce(lambda x, y: x | y, [F.col(k).isNull() for k in keys])  # matches nothing, so any part will do
+    left = a.join(hot, on=keys, how="left").withColumn(
+        "__part", F.when(F.col("__is_hot") | no_key, part).otherwise(F.lit(0))
+    )
+    parts = F.when(F.col("__is_hot"), F.sequence(F.lit(0), F.lit(SPLITS - 1))).otherwise(F.array(F.lit(0)))
+    right = b.join(hot, on=keys, how="left").withColumn("__part", F.explode(parts)).drop("__is_hot")
+    return left.join(right, on=[*keys, "__part"], how="left")
 
 
 def skew_left_join(
@@ -108,9 +123,9 @@ def skew_left_join(
     cut = max(1, -(-int(total) // max(1, max_hot_keys)))
     hot_keys = cut_lineage(counts.where(F.col("__rows") >= cut).select(*keys))
     b_hot = cut_lineage(b.join(F.broadcast(hot_keys), on=keys, how="left_semi"))
-    if not measure(b_hot).fits(max_rows, max_bytes):
-        return a.join(b, on=keys, how="left")
     extra = [c for c in b.columns if c not in keys]
+    if not measure(b_hot).fits(max_rows, max_bytes):
+        return _split_left_join(a, b, keys, hot_keys).select(*a.columns, *extra)
     hot_cols = [F.col(c).alias(f"__h_{c}") for c in extra]
     hot_side = b_hot.select(*keys, *hot_cols, F.lit(True).alias("__hot"))
     marked = F.broadcast(hot_keys.withColumn("__is_hot", F.lit(True)))
