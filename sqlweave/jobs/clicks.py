@@ -270,7 +270,7 @@ def volume_batches_by_day(spark: SparkSession, root: str, threshold: int = 100)
     return out.select("dt", F.col("hour").cast("int").alias("hour"), "n", F.col("batch").cast("int").alias("batch"))
 
 
-def spread_sample(spark: SparkSession, root: str, n: int = 20, seed: int = 42, method: str = "auto") -> DataFrame:
+def spread_sample(spark: SparkSession, root: str, n: int = 20, seed: int = 42, method: str = "select") -> DataFrame:
     """One seeded click row from each of n consecutive strata of the log ordered by log_id."""
     sample = sampling.spread_sample(clicks(spark, root), "log_id", n=n, seed=seed, method=method)
     return sample.select(F.col("stratum").cast("int").alias("stratum"), "log_id", "dt", "join_key_")

@@ -38,6 +38,7 @@ def skew_match_flag_partition(
     date: str = DEFAULT_DAY,
     result_table: str = "click_match_flags",
     result_path: str | None = None,
+    files: int | None = None,
 ) -> DataFrame:
     """Flag one day's click rows by the day's flagged keys and replace that day in a result table.
 
@@ -45,7 +46,7 @@ def skew_match_flag_partition(
     staged to a folder under the shared checkpoint folder, then replace
     partition ``dt = date`` of ``result_table`` (created on first use,
     partitioned by ``dt``); other days of the table stay as they were, and a
-    rerun leaves the table the same. Returns that partition after the run.
+    rerun leaves the table the same. ``files`` asks for that many files in the partition. Returns that partition after the run.
     """
     a = day(clicks(spark, root), date)
     b = day(flagged(spark, root), date)
@@ -56,9 +57,7 @@ def skew_match_flag_partition(
         spark.sql(
             f"CREATE TABLE {result_table} ({columns}) USING parquet PARTITIONED BY (dt) LOCATION '{path}'"
         )
-    overwrite_partition(
-        spark, result_table, flagged_rows, {"dt": date}, work_dir(spark, f"{result_table}-staged"), "parquet"
-    )
+    overwrite_partition(spark, result_table, flagged_rows, {"dt": date}, "parquet", files)
     return spark.table(result_table).where(F.col("dt") == date).select(*CLICK_COLUMNS, "fillIfJoined")
 
 

@@ -36,8 +36,6 @@ from sqlweave.session import cut_lineage
 
 # Largest n sampled by selection; beyond it the per-row boundary test grows too long.
 MAX_SELECTION_STRATA = 64
-# Below this many rows one shuffle of per-key counts costs less than the selection passes.
-SELECTION_MIN_ROWS = 1_000_000
 # Sub-intervals per narrowing pass.
 SUB_INTERVALS = 4096
 INTEGRAL = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
@@ -49,17 +47,16 @@ def spread_sample(
     n: int = 20,
     seed: int = 42,
     buckets: int | None = None,
-    method: str = "auto",
+    method: str = "select",
 ) -> DataFrame:
     """One seeded row per stratum of ``df`` ordered by ``order``; adds ``stratum``.
 
-    ``method`` is ``auto`` (selection for integer keys from a million rows
-    on, ranking below), ``select`` (selection wherever it applies) or
-    ``rank``. All give the same rows.
+    ``method`` is ``select`` (selection for integer keys, ranking for
+    others) or ``rank``. Both give the same rows.
     """
     if n <= 0:
         raise ValueError("n must be positive")
-    if method not in ("auto", "select", "rank"):
+    if method not in ("select", "rank"):
         raise ValueError(f"unknown method {method!r}")
     eligible = n <= MAX_SELECTION_STRATA and isinstance(df.schema[order].dataType, INTEGRAL)
     if method != "rank" and eligible:
@@ -70,8 +67,7 @@ def spread_sample(
             F.max(order).alias("hi"),
         ).first()
         total, lo, hi = int(stats["rows"]), stats["lo"], stats["hi"]
-        large = method == "select" or total >= SELECTION_MIN_ROWS
-        if large and total > n and stats["keyed"] == total and hi - lo < 2**62:
+        if total > n and stats["keyed"] == total and hi - lo < 2**62:
             strata = _selected_strata(df, order, n, seed, total, int(lo), int(hi))
             return _join_back(df, order, strata)
     return _join_back(df, order, _ranked_strata(df, order, n, seed, buckets))

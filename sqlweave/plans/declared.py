@@ -56,7 +56,10 @@ class Table:
 
 @dataclass(frozen=True)
 class Output:
-    """A result: ``to`` is console, files, text, table or view."""
+    """A result: ``to`` is console, files, text, table or view.
+
+    A table with a ``staging_path`` is loaded from files written there first.
+    """
 
     name: str
     table: str
@@ -67,6 +70,7 @@ class Output:
     separator: str = "\t"
     partitions: int | None = None
     target: str | None = None
+    staging_path: str | None = None
 
 
 @dataclass
@@ -247,6 +251,8 @@ class DeclaredRun:
         for out in outputs:
             if out.to not in OUTPUT_KINDS:
                 raise DeclarationError(f"unknown output kind {out.to!r}")
+            if out.staging_path:
+                self._fill(out.staging_path)
             if out.path:
                 self._fill(out.path)
             elif out.to in ("files", "text"):
@@ -349,8 +355,9 @@ class DeclaredRun:
             writers.delimited_text_sink(df, self._fill(out.path), out.separator, out.partitions)
         elif out.to == "table":
             location = self._fill(out.path) if out.path else None
+            staging = self._fill(out.staging_path) if out.staging_path else None
             writers.table_sink(self.spark, df, out.target or out.name, out.fmt or "orc",
-                               path=location, partitions=out.partitions)
+                               path=location, staging_path=staging, partitions=out.partitions)
         elif out.to == "view":
             writers.register_view(df, out.name)
             self.hidden.pop(out.name, None)  # published on purpose, so it stays

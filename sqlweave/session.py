@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,6 +91,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/sqlweave-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def staging_dir(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder path for staged rows, removed when the block ends without an error."""
+    path = work_dir(spark, name)
+    yield path
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and return a frame reading it back.
 

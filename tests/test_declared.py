@@ -189,7 +189,9 @@ def test_file_text_and_catalog_sources_with_table_output(spark):
     )
     run = DeclaredRun(spark, defs, {"base": base})
     spark.sql("DROP TABLE IF EXISTS declared_joined_check")
-    run.run([output("joined", to="table", target="declared_joined_check", fmt="parquet", path="${base}/table")])
+    run.run([output("joined", to="table", target="declared_joined_check", fmt="parquet", path="${base}/table",
+                    staging_path="${base}/staged")])
+    assert spark.read.parquet(f"{base}/staged").count() == 2
     got = sorted(tuple(r) for r in spark.table("declared_joined_check").collect())
     assert got == [(1, "a", "x", 10), (2, "b", None, None)]
 

@@ -8,6 +8,7 @@ import io
 import json
 import os
 import tarfile
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -167,13 +168,26 @@ def test_partition_overwrite_replaces_one_partition(spark):
     partitions.create_partitioned_table(spark, start, table, ["dt"], work_dir(spark, table), "parquet")
     new = spark.createDataFrame([(7, "b")], "id bigint, dt string")
     for _ in range(2):
-        partitions.overwrite_partition(spark, table, new, {"dt": "b"}, work_dir(spark, "stage"), "parquet")
+        partitions.overwrite_partition(spark, table, new, {"dt": "b"}, "parquet")
         assert sorted((r.id, r.dt) for r in spark.table(table).collect()) == [(1, "a"), (7, "b")]
     empty = spark.createDataFrame([], "id bigint, dt string")
-    partitions.overwrite_partition(spark, table, empty, {"dt": "a"}, work_dir(spark, "stage"), "parquet")
+    partitions.overwrite_partition(spark, table, empty, {"dt": "a"}, "parquet")
     assert sorted((r.id, r.dt) for r in spark.table(table).collect()) == [(7, "b")]
 
 
+def test_partition_overwrite_makes_the_files_asked_for_and_leaves_no_staged_copy(spark):
+    table = "partition_files_check"
+    start = spark.range(100).selectExpr("id", "'a' AS dt")
+    place = work_dir(spark, table)
+    partitions.create_partitioned_table(spark, start, table, ["dt"], place, "parquet")
+    work = urlparse(place).path.rsplit("/", 1)[0]
+    before = set(os.listdir(work))
+    partitions.overwrite_partition(spark, table, start, {"dt": "a"}, "parquet", files=3)
+    assert spark.table(table).select(F.input_file_name()).distinct().count() == 3
+    assert spark.table(table).count() == 100
+    assert set(os.listdir(work)) == before
+
+
 def test_staged_partitions_replace_only_their_own(spark):
     table = "backfill_check"
     start = spark.createDataFrame([("k1", "app", "d1"), ("k2", "web", "d1"), ("k3", "app", "d2")],
@@ -181,7 +195,7 @@ def test_staged_partitions_replace_only_their_own(spark):
     partitions.create_partitioned_table(spark, start, table, ["pt", "dt"], work_dir(spark, table), "parquet")
     staged = spark.createDataFrame([("n1", "app", "d1"), ("n2", "app", "d1")], "k string, pt string, dt string")
     for _ in range(2):
-        partitions.overwrite_staged_partitions(spark, table, staged, work_dir(spark, "stage"), "parquet")
+        partitions.overwrite_staged_partitions(spark, table, staged, "parquet")
         assert sorted(r.k for r in spark.table(table).collect()) == ["k2", "k3", "n1", "n2"]
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
 
@@ -265,10 +279,28 @@ def test_line_key_join(spark):
 def test_tail_runs_until_stopped(spark):
     stream, _ = record_stream(spark, RECORDS)
     stream = stream.withColumn("timestamp", F.current_timestamp()).withColumn("timestampType", F.lit(0))
-    query = jobs.start_tail(stream, ["t"], {"processingTime": "1 second"}, work_dir(spark, "tail-ckpt"))
+    base = work_dir(spark, "tail")
+    copy = jobs.start_tail(stream, ["t"], f"{base}/out", f"{base}/copy")
+    printed = jobs.start_printing(spark, f"{base}/out", f"{base}/print")
     try:
         assert jobs.run_until_stopped(spark, timeout_seconds=2) is False
-        assert query.isActive
+        assert copy.isActive and printed.isActive
     finally:
-        query.stop()
-    assert not query.isActive
+        printed.stop()
+        copy.stop()
+    assert not copy.isActive and not printed.isActive
+
+
+def test_tail_prints_every_record_in_small_batches(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "PRINTED_ROWS", 2)
+    records = [(b"k", str(i).encode(), "t" if i % 3 else "other", 0, i) for i in range(12)]
+    stream, _ = record_stream(spark, records)
+    stream = stream.withColumn("timestamp", F.current_timestamp()).withColumn("timestampType", F.lit(0))
+    base, once = work_dir(spark, "tail"), {"availableNow": True}
+    jobs.start_tail(stream, ["t"], f"{base}/out", f"{base}/copy", once).awaitTermination()
+    query = jobs.start_printing(spark, f"{base}/out", f"{base}/print", once)
+    query.awaitTermination()
+    sizes = [p.numInputRows for p in query.recentProgress if p.numInputRows]
+    assert sum(sizes) == 8 and max(sizes) <= 2
+    kept = spark.read.parquet(f"{base}/out")
+    assert sorted(int(r.value) for r in kept.collect()) == [i for i in range(12) if i % 3]
