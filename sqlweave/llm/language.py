@@ -38,7 +38,15 @@ class WordModel:
                     grams[size - 1][gram][column[lang]] += n
         self.rows: dict[str, int] = {w: i for i, w in enumerate(words)}
         self.votes = self._logs(list(words.values()))
-        self.grams = [dict(zip(g, self._logs(list(g.values())), strict=True)) for g in grams]
+        # One table for n-grams of all lengths; its first row is the even vote of a word without any.
+        self.grams: list[dict[str, int]] = []
+        tables = [np.zeros((1, len(column)), np.float32)]
+        for found in grams:
+            first = sum(map(len, tables))
+            self.grams.append({g: first + i for i, g in enumerate(found)})
+            if found:
+                tables.append(self._logs(list(found.values())))
+        self.gram_votes = np.concatenate(tables)
 
     @staticmethod
     def _grams(word: str, size: int) -> list[str]:
@@ -55,13 +63,13 @@ class WordModel:
         table = np.log(table / table.sum(axis=0))
         return (table - table.mean(axis=1, keepdims=True)).astype(np.float32)
 
-    def _unseen(self, word: str) -> np.ndarray:
+    def _gram_rows(self, word: str) -> list[int]:
+        """Rows of the longest known n-grams of an unseen word; their mean is its vote."""
         for size in range(self.longest, 0, -1):
             known = self.grams[size - 1]
-            found = [known[g] for g in self._grams(word, size) if g in known]
-            if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages), np.float32)
+            if found := [known[g] for g in self._grams(word, size) if g in known]:
+                return found
+        return [0]
 
     def predictor(self):
         """A function from text to (language, probability); it remembers unseen words for a while."""
@@ -70,15 +78,25 @@ class WordModel:
         table = np.concatenate([votes, np.zeros((_CACHE, len(languages)), np.float32)]) if base else votes
         extra: dict[str, int] = {}
 
-        def row_of(word: str) -> int:
-            at = known.get(word)
-            if at is None:
-                at = extra.get(word)
+        def rows_of(words: list[str]) -> list[int]:
+            if len(extra) + len(words) > _CACHE:
+                extra.clear()
+            rows, grams, sizes, first = [], [], [], base + len(extra)
+            for word in words:
+                at = known.get(word)
+                if at is None:
+                    at = extra.get(word)
                 if at is None:
-                    at = base + len(extra)
-                    table[at] = self._unseen(word)
-                    extra[word] = at
-            return at
+                    at = extra[word] = base + len(extra)
+                    own = self._gram_rows(word)
+                    grams += own
+                    sizes.append(len(own))
+                rows.append(at)
+            if sizes:
+                ends = np.cumsum(sizes)
+                sums = np.add.reduceat(self.gram_votes[grams], ends - sizes, axis=0)
+                table[first : first + len(sizes)] = sums / np.array(sizes, np.float32)[:, None]
+            return rows
 
         def predict(text: str | None) -> tuple[str, float]:
             words = Counter(_LETTERS.findall((text or "").lower()))
@@ -88,10 +106,7 @@ class WordModel:
             weights = np.fromiter(words.values(), np.float32, len(keys))
             step = _CACHE // 2
             for at in range(0, len(keys), step):
-                if len(extra) + step > _CACHE:
-                    extra.clear()
-                rows = [row_of(w) for w in keys[at : at + step]]
-                total += weights[at : at + step] @ table[rows]
+                total += weights[at : at + step] @ table[rows_of(keys[at : at + step])]
             share = np.exp(total - total.max())
             best = int(share.argmax())
             return languages[best], float(share[best] / share.sum())
