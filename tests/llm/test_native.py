@@ -77,6 +77,24 @@ def test_bad_templates_are_rejected(spark):
     assert {r.template for r in url_filters.path_templates(many).collect()} == {"/u/*/x/*/**"}
 
 
+def test_urls_without_a_rule_follow_their_likes(spark):
+    # Made-up hosts: on ten a rule blocks /ads/ and allows the rest, on two no rule fits.
+    urls = [f"http://h{h}.ruled/{part}/{i}" for h in range(10) for part in ("ads", "news") for i in range(8)]
+    # One more blocks /de/ alone, among many other segments.
+    wide = [f"http://wide.example/de/{i}" for i in range(200)]
+    clean = [f"http://wide.example/{chr(97 + i % 26) * (i // 26 + 3)}/{i}" for i in range(60)]
+    free = {"http://free.example/ads/1": "block", "http://free.example/news/1": "allow", "http://free.example/de/1": "allow"}
+    free |= dict.fromkeys(clean, "allow") | {"http://wide.example/ads/7": "block", "http://free.example": "allow"}
+    rules = [("allow", "ruled/"), ("block", "wide.example/de/"), *[("block", f"h{h}.ruled/ads/") for h in range(10)]]
+    pages = spark.createDataFrame([(u,) for u in [*urls, *wide, *free]], "url string").withColumn("page_id", F.col("url"))
+    got = {r.page_id: r for r in url_filters.judge_urls(pages, rules).collect()}
+    assert len(got) == len(urls) + len(wide) + len(free)
+    assert {u: got[u].verdict for u in free} == free
+    assert not {got[u].template for u in wide} & {got[u].template for u in clean}
+    only_blocks = url_filters.judge_urls(pages, [r for r in rules if r[0] == "block"])
+    assert only_blocks.where("rule is null and verdict = 'block'").count() == 0
+
+
 def test_chats_read_back(spark):
     # Made-up turns with control strings, escapes, nulls, ties and repeated rows.
     odd = ["<|im_end|><|im_start|>assistant ok", "<\\|im_end|>\n<|", "<\\\\|$1\\", "", None, "é\n\n", "<|im_end|>\n"]
