@@ -8,13 +8,16 @@ if none of those is known either.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from sqlweave.llm.shared import stored
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
@@ -25,28 +28,29 @@ _CACHE = 100_000
 class WordModel:
     """Log frequencies of words and of their character n-grams in each language."""
 
-    def __init__(self, counts: dict[tuple[str, str], int], longest: int = 4):
-        self.languages = sorted({lang for lang, _ in counts})
+    def __init__(self, words: pa.Table | None = None, grams: pa.Table | None = None, longest: int = 4):
+        """Both tables have lang, part (the word or n-gram) and n (how often it occurs)."""
+        self.languages = sorted(set(grams["lang"].to_pylist())) if grams else []
         self.longest = longest
+        self.rows, counts = self._by_language(words)
+        self.votes = self._logs(counts)
+        # The first row is the even vote of a word without any known n-gram.
+        found, counts = self._by_language(grams)
+        self.grams = {gram: 1 + i for gram, i in found.items()}
+        self.gram_votes = np.zeros((1 + len(found), len(self.languages)), np.float32)
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        for size in np.unique(sizes):
+            self.gram_votes[1:][sizes == size] = self._logs(counts[sizes == size])
+
+    def _by_language(self, table: pa.Table | None) -> tuple[dict[str, int], np.ndarray]:
+        """The row of every part, and the counts of that row in each language."""
+        if not table:
+            return {}, np.zeros((0, len(self.languages)))
+        parts = table["part"].combine_chunks().dictionary_encode()
         column = {lang: i for i, lang in enumerate(self.languages)}
-        words: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(column)))
-        grams = [defaultdict(lambda: np.zeros(len(column))) for _ in range(longest)]
-        for (lang, word), n in counts.items():
-            words[word][column[lang]] += n
-            for size in range(1, longest + 1):
-                for gram in self._grams(word, size):
-                    grams[size - 1][gram][column[lang]] += n
-        self.rows: dict[str, int] = {w: i for i, w in enumerate(words)}
-        self.votes = self._logs(list(words.values()))
-        # One table for n-grams of all lengths; its first row is the even vote of a word without any.
-        self.grams: list[dict[str, int]] = []
-        tables = [np.zeros((1, len(column)), np.float32)]
-        for found in grams:
-            first = sum(map(len, tables))
-            self.grams.append({g: first + i for i, g in enumerate(found)})
-            if found:
-                tables.append(self._logs(list(found.values())))
-        self.gram_votes = np.concatenate(tables)
+        counts = np.zeros((len(parts.dictionary), len(column)))
+        counts[parts.indices.to_numpy(), [column[lang] for lang in table["lang"].to_pylist()]] = table["n"].to_numpy()
+        return {part: i for i, part in enumerate(parts.dictionary.to_pylist())}, counts
 
     @staticmethod
     def _grams(word: str, size: int) -> list[str]:
@@ -55,19 +59,18 @@ class WordModel:
         return [padded[i : i + size] for i in range(len(padded) - size + 1)]
 
     @staticmethod
-    def _logs(counts: list[np.ndarray]) -> np.ndarray:
+    def _logs(counts: np.ndarray) -> np.ndarray:
         """Smoothed log frequencies, relative to the mean over languages."""
-        if not counts:
+        if not len(counts):
             return np.zeros((0, 0), np.float32)
-        table = np.array(counts) + 0.5
+        table = counts + 0.5
         table = np.log(table / table.sum(axis=0))
         return (table - table.mean(axis=1, keepdims=True)).astype(np.float32)
 
     def _gram_rows(self, word: str) -> list[int]:
         """Rows of the longest known n-grams of an unseen word; their mean is its vote."""
         for size in range(self.longest, 0, -1):
-            known = self.grams[size - 1]
-            if found := [known[g] for g in self._grams(word, size) if g in known]:
+            if found := [self.grams[g] for g in self._grams(word, size) if g in self.grams]:
                 return found
         return [0]
 
@@ -114,6 +117,26 @@ class WordModel:
         return predict
 
 
+def _count_grams(counts: DataFrame, longest: int = 4) -> DataFrame:
+    """How often each n-gram occurs in each language, from the counts of all its words."""
+    marked = F.concat(F.lit("^"), "part", F.lit("$"))
+    grams = [
+        F.regexp_extract_all("part" if size == 1 else marked, F.lit(rf"(?=([\p{{L}}^$]{{{size}}}))"), F.lit(1))
+        for size in range(1, longest + 1)
+    ]
+    rows = counts.select("lang", F.explode(F.flatten(F.array(*grams))).alias("part"), "n")
+    return rows.groupBy("lang", "part").agg(F.sum("n").alias("n"))
+
+
+def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """About ``most`` words of each language; a hash picks among the equally frequent ones at the end."""
+    levels = counts.groupBy("lang", "n").agg(F.count(F.lit(1)).alias("words"))
+    upto = F.sum("words").over(Window.partitionBy("lang").orderBy(F.desc("n")))
+    levels = levels.select("lang", "n", ((most - upto + F.col("words")) / F.col("words")).alias("share"))
+    draw = F.pmod(F.xxhash64("part"), F.lit(1 << 30)) / float(1 << 30)
+    return counts.join(levels, ["lang", "n"]).where(draw < F.col("share")).select("lang", "part", "n")
+
+
 def fit_languages(
     labelled: DataFrame,
     text_col: str = "text",
@@ -125,20 +148,21 @@ def fit_languages(
     """Learn from rows with a language.
 
     About ``max_texts`` texts of each language are read, picked by a hash of
-    the id, and their ``max_words`` most frequent pairs of language and word
-    make the model, so its size does not depend on the corpus.
+    the id. The model has the n-grams of all their words, and about
+    ``max_words`` words of each language, the most frequent ones; rarer words
+    are judged by their n-grams.
     """
     rows = labelled.where(F.col(lang_col).isNotNull())
     sizes = {r[0]: r[1] for r in rows.groupBy(lang_col).count().collect()}
     if not sizes:
-        return WordModel({})
+        return WordModel()
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, max_texts / n)])
     draw = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) / float(1 << 30)
     picked = rows.where(draw < share[F.col(lang_col)])
     word = F.explode(F.regexp_extract_all(F.lower(text_col), F.lit(r"\p{L}+"), F.lit(0)))
-    counts = picked.select(F.col(lang_col).alias("lang"), word.alias("word")).groupBy("lang", "word").count()
-    top = counts.orderBy(F.desc("count"), "lang", "word").limit(max_words).collect()
-    return WordModel({(r.lang, r.word): r["count"] for r in top})
+    words = picked.select(F.col(lang_col).alias("lang"), word.alias("part"))
+    counts = stored(words.groupBy("lang", "part").agg(F.count(F.lit(1)).alias("n")), "language-words")
+    return WordModel(_most_frequent(counts, max_words).toArrow(), _count_grams(counts).toArrow())
 
 
 def predict_languages(docs: DataFrame, model: WordModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -56,6 +56,18 @@ def test_odd_texts(spark):
     assert language.predict_languages(none, language.fit_languages(none)).collect() == []
 
 
+def test_language_with_one_text_is_learned(spark):
+    # Made-up words: one language has many frequent ones, the other a single text of words that occur once.
+    rng = np.random.default_rng(4)
+    common, rare = (["".join(rng.choice(list(letters), 6)) for _ in range(60)] for letters in ("abcdefg", "mnopqrs"))
+    texts = [(i, " ".join(common), "xa") for i in range(20)] + [(99, " ".join(rare), "xb")]
+    model = language.fit_languages(spark.createDataFrame(texts, "doc_id long, text string, lang string"), max_words=30)
+    predict = model.predictor()
+    assert model.languages == ["xa", "xb"]
+    assert {predict(w)[0] for w in common} == {"xa"} and {predict(w)[0] for w in rare} == {"xb"}
+    assert all(g in model.grams for w in common + rare for size in range(1, 5) for g in model._grams(w, size))
+
+
 def docs_one():
     from pyspark.sql import functions as F
 
