@@ -4,7 +4,7 @@ Different vectors of a label are dealt over shards, each with its own
 small-world graph. Every vector is looked up in every shard of its label. Beams
 are widened in two ways: for single queries whose beam is full of links, and
 for a whole shard until a sample of its queries, compared with all its vectors,
-shows that hardly a link is missed. Candidates are checked in double precision.
+shows that hardly a link or nearest neighbour is missed. Candidates are checked in double precision.
 """
 
 from __future__ import annotations
@@ -24,20 +24,30 @@ _AUDITED = 256
 _SLACK = 1e-4  # single precision may be off by this much
 
 
-def linked_pairs(graph: SmallWorld, queries: np.ndarray, least: float, recall: float) -> tuple[np.ndarray, np.ndarray]:
+def linked_pairs(
+    graph: SmallWorld, queries: np.ndarray, least: float, recall: float, alone: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
     """Queries and the vectors of the graph whose cosine is about ``least`` or more.
 
-    A beam as wide as the shard is a plain scan, so widening ends there.
+    A beam as wide as the shard is a plain scan, so widening ends there. The
+    sample looks for its links, or its nearest vector where it has none. With
+    ``alone`` the queries are the graph's own vectors and do not count as found
+    by themselves.
     """
     vectors = np.empty_like(graph.points)
     vectors[graph.order] = graph.points
     size, floor = len(vectors), least - _SLACK
-    sample = queries[np.random.default_rng(5).permutation(len(queries))[:_AUDITED]]
-    links = (sample @ vectors.T >= floor).sum(axis=1)
+    picked = np.random.default_rng(5).permutation(len(queries))[:_AUDITED]
+    sample, rows = queries[picked], np.arange(len(picked))
+    cosine = sample @ vectors.T
+    if alone:
+        cosine[rows, picked] = -np.inf
+    wanted = (cosine >= np.minimum(floor, cosine.max(axis=1, keepdims=True))) & (cosine > -np.inf)
     width = 32
-    while width < size:  # a beam can hold no more links than its width
-        found = int((graph.search(sample, width)[1] >= floor).sum())
-        if found >= recall * int(np.minimum(links, width).sum()):
+    while width < size:  # a beam can hold no more vectors than its width
+        beam = graph.search(sample, width)[0]
+        found = int((wanted[rows[:, None], beam] & (beam >= 0)).sum())
+        if found >= recall * int(np.minimum(wanted.sum(axis=1), width - alone).sum()):
             break
         width *= 2
     rows, cols = [], []
@@ -119,7 +129,7 @@ def _search(least: float, recall: float):
                 ids, copies, x, graph = _load(row, "a")
                 alone = row["a_shard"] == row["b_shard"]
                 more_ids, more_copies, y, other = (ids, copies, x, graph) if alone else _load(row, "b")
-                i, j = linked_pairs(other, x.astype(np.float32), least, recall)
+                i, j = linked_pairs(other, x.astype(np.float32), least, recall, alone)
                 if not alone:
                     b, a = linked_pairs(graph, y.astype(np.float32), least, recall)
                     i, j = np.append(i, a), np.append(j, b)

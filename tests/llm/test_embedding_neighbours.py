@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from sqlweave.llm.embedding_neighbours import link_embeddings
+from sqlweave.llm.embedding_neighbours import link_embeddings, linked_pairs
 
 
 @pytest.mark.parametrize("shard_size", [4096, 150])
@@ -39,6 +39,33 @@ def test_links_equal_those_of_all_pairs(spark, shard_size):
     assert all(got[5000 + i].n_links == 0 and got[5000 + i].kept for i in range(len(odd)))
 
 
+class ShortSighted:
+    """A graph whose narrow beams hold the query itself and far vectors only."""
+
+    def __init__(self, points):
+        self.points, self.order = points, np.arange(len(points))
+
+    def search(self, queries, width):
+        cosine = queries @ self.points.T
+        order = np.argsort(-cosine, axis=1)
+        if width < 512:
+            itself = cosine.max(axis=1, keepdims=True) > 1 - 1e-5
+            order = np.where(itself & (np.arange(width) == 0), order[:, :1], order[:, -width:])
+        order = order[:, :width]
+        return order, np.take_along_axis(cosine, order, 1)
+
+
+@pytest.mark.parametrize("alone", [True, False])
+def test_rare_links_are_not_missed(alone):
+    points = np.random.default_rng(6).normal(size=(1600, 16))
+    points[1] = points[0] + 0.02 * points[2]
+    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+    graph = ShortSighted(points[:1000] if alone else points[1:1001])
+    queries = points[:1000] if alone else np.roll(np.delete(points, range(1, 1001), 0), 5, axis=0)  # the linked one is not in the sample
+    found = set(zip(*(x.tolist() for x in linked_pairs(graph, queries, 0.98, 0.99, alone)), strict=True))
+    assert ((0, 1) if alone else (5, 0)) in found
+
+
 def test_no_rows(spark):
     frame = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert link_embeddings(frame).collect() == []
