@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sqlweave.llm import benchmark_overlap, captures, language, mixing, quality, repeated_passages, url_filters
+from sqlweave.llm import benchmark_overlap, captures, language, manifest, mixing, quality, repeated_passages
+from sqlweave.llm import token_files as token_storage
+from sqlweave.llm import url_filters, whitening
 from sqlweave.llm import embedding_neighbours as embedding_links
 from sqlweave.llm import similar_documents as near_copies
 from sqlweave.llm.shared import stored
@@ -106,3 +110,66 @@ def capture_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
         "record_type",
         "refers_to",
     )
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str, components: int = 16) -> DataFrame:
+    """Leading whitened components of all embeddings, on a grid of 64 steps to one; equal ones are fitted once.
+
+    Entries become whole numbers, so that the distance to the mean, ``deviation``,
+    can be given exactly (null if it exceeds 64 bits).
+    """
+    rows = whitening.usable_vectors(read_table(spark, sf_dir, "embeddings"), "embedding")
+    grid = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    rows = rows.select("vec_id", grid.alias("vector"))
+    fitted = stored(rows.select("vector").distinct(), "different-vectors")
+    model = whitening.fit_whitening(fitted, components=components)
+    if model is None:
+        return spark.createDataFrame(
+            [], "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
+        )
+    sums = fitted.select(F.posexplode("vector")).groupBy("pos").agg(F.sum("col").alias("sum")).orderBy("pos").collect()
+    totals = F.array(*[F.lit(r["sum"]).cast("bigint") for r in sums])
+    gaps = F.zip_with("vector", totals, lambda x, s: x * model.count - s)
+    deviation = F.aggregate(gaps, F.lit(0).cast("bigint"), lambda total, g: F.try_add(total, F.try_multiply(g, g)))
+    explained = F.array(*[F.lit(float(v / model.total)) for v in model.variances])
+    found = whitening.whiten(rows, model).select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return found.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(whitening.identity_error(fitted, model)).alias("identity_error"),
+    )
+
+
+def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token ids of every document as read back from compressed files: place, number and checksum."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = read_table(spark, sf_dir, "documents")
+    files = token_storage.write_token_files(docs, work_dir(spark, "tokens"), vocabulary, end_id=1, words_apart=True)
+    return token_storage.read_token_files(files).select(
+        F.col("id").alias("doc_id"),
+        "start",
+        F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+
+
+def dataset_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digest and proof of every document; a seventh is checked after a change, which must be noticed."""
+    docs = read_table(spark, sf_dir, "documents")
+    leaf = manifest.row_digest("doc_id", "source", "lang", "n_chars", "text")
+    changed = manifest.row_digest("doc_id", "source", "lang", F.col("n_chars") + 1, "text")
+    rows = docs.select("doc_id", "lang", leaf.alias("leaf"), F.when(_id_remainder(7) == 0, changed).otherwise(leaf).alias("presented"))
+    proven = manifest.merkle_proofs(rows).withColumn("folded_root", manifest.folded_root("presented"))
+    return proven.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        manifest.proof_digest().alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
