@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sqlweave.functions import maps
+from sqlweave.operators.as_of import maps_as_of
 from sqlweave.operators.timeseries import DAY_MS, epoch_ms
 from sqlweave.plans.declared import DeclaredRun, Definitions, output
 from sqlweave.sources.tables import read_table
@@ -79,3 +80,9 @@ def user_score_snapshot(
     merged = spread.groupBy("d", "join_key_").agg(F.map_from_entries(F.collect_list(entry)).alias("scores"))
     dt = F.date_format(F.date_add(F.to_date(F.lit(first_day)), F.col("d")), "yyyy-MM-dd")
     return merged.select(dt.alias("dt"), "join_key_", "scores")
+
+
+def click_scores_at_time(spark: SparkSession, root: str) -> DataFrame:
+    """Every click with the merged scores its key had at that moment; later updates never show."""
+    clicks = read_table(spark, root, "click_log").select("log_id", "dt", "join_key_", "click_ts")
+    return maps_as_of(clicks, score_maps(spark, root), "join_key_", "click_ts", "seq", "scores")
