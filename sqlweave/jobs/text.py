@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sqlweave.functions.text import replace_blanks as clean, tab_tokens
-from sqlweave.sources.archive import expand_archives
+from sqlweave.jobs.archive_load import load_archives
+from sqlweave.sources.archive import expand_archives, staged_members
 from sqlweave.sources.files import lines_of, split_fields
 from sqlweave.sources.tables import read_table
 
@@ -52,3 +53,18 @@ def archive_token_count(spark: SparkSession, root: str) -> DataFrame:
     members = archive_ingest(spark, root)
     lines = members.select(F.explode(lines_of(F.col("content_"))).alias("value"))
     return token_counts(lines)
+
+
+def archive_ingest_large_members(spark: SparkSession, root: str, fail_on_error: bool = False) -> DataFrame:
+    """One row per regular member of archives with very large or very many members, each file decompressed once."""
+    members = staged_members(read_table(spark, root, "archive_drops"), fail_on_error=fail_on_error)
+    return members.select("file_name_", "content_")
+
+
+def archive_table_load(
+    spark: SparkSession, root: str, table: str = "archive_lines", rejected: str = "archive_lines_rejected"
+) -> DataFrame:
+    """Load the lines of all log archives into a table partitioned by day; returns the days that were replaced."""
+    files = read_table(spark, root, "archive_blobs").select("path", "content")
+    more = read_table(spark, root, "archive_drops").select("path", "content")
+    return load_archives(spark, files.unionByName(more), table, rejected).rows

@@ -14,6 +14,10 @@ Any damage anywhere skips the whole file, or fails the task when asked to.
 Memory holds the compressed file and one member at a time. An archive
 cannot be split, so each file is one task's unit of work; ``binaryFile``
 packs files into partitions of about ``spark.sql.files.maxPartitionBytes``.
+
+For large archives ``staged_members`` decompresses each file only once: its
+members go to the shared checkpoint folder as they are read, and come out of it
+only if the end of the file proved that nothing before it was damaged.
 """
 
 from __future__ import annotations
@@ -21,13 +25,21 @@ from __future__ import annotations
 import gzip
 import io
 import tarfile
+import uuid
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sqlweave.session import cut_lineage
 
+NAMES = ["file_name_", "content_"]
 OUTPUT_SCHEMA = "file_name_ string, content_ string"
 BATCH_ROWS = 256
+BATCH_BYTES = 16 << 20
 BLOCK = 512
 CHUNK = 1 << 20
 
@@ -81,7 +93,7 @@ def _members(data: bytes, keep: bool) -> Iterator[tuple[str, str]]:
                 raise DamagedArchive("tar end marker missing")
     except DamagedArchive:
         raise
-    except (tarfile.TarError, EOFError, OSError, ValueError, gzip.BadGzipFile) as exc:
+    except (tarfile.TarError, EOFError, OSError, ValueError, zlib.error) as exc:
         raise DamagedArchive(f"bad archive: {exc}") from exc
 
 
@@ -131,6 +143,46 @@ def expand_archives(files: DataFrame, fail_on_error: bool = False) -> DataFrame:
     return files.select("path", "content").mapInPandas(run, OUTPUT_SCHEMA)
 
 
+def _stage(fail_on_error: bool):
+    """Arrow task: all members of each file as they are read, then a row that says whether the file is whole."""
+
+    def rows(read: list[tuple[str, str, str | None, str | None]]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(c, pa.string()) for c in zip(*read, strict=True)], names=["reading", "path", *NAMES])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                reading, read, size = uuid.uuid4().hex, [], 0
+                try:
+                    for name, text in iter_members(content.as_buffer()):
+                        read.append((reading, path, name, text))
+                        size += len(text)
+                        if size >= BATCH_BYTES or len(read) >= 64 * BATCH_ROWS:
+                            yield rows(read)
+                            read, size = [], 0
+                except DamagedArchive as exc:
+                    if fail_on_error:
+                        raise DamagedArchive(f"{path}: {exc}") from exc
+                    continue
+                yield rows([*read, (reading, path, None, None)])
+
+    return run
+
+
+def staged_members(files: DataFrame, fail_on_error: bool = False) -> DataFrame:
+    """Rows ``(path, file_name_, content_)`` for every regular member of every whole archive in ``files``.
+
+    Each file is decompressed once, whatever the number and size of its
+    members; memory holds the compressed file and about ``BATCH_BYTES`` of text, or one
+    member if that is larger. A file that is damaged anywhere gives no rows.
+    """
+    schema = f"reading string, path string, {OUTPUT_SCHEMA}"
+    staged = cut_lineage(files.select("path", "content").mapInArrow(_stage(fail_on_error), schema))
+    whole = staged.where("file_name_ IS NULL").select("reading")  # one row per file
+    members = staged.where("file_name_ IS NOT NULL").join(whole, "reading", "left_semi")
+    return members.select("path", *NAMES)
+
+
 def archive_scan(
     spark: SparkSession, path: str, glob: str = "*.tar.gz", fail_on_error: bool = False, recursive: bool = True
 ) -> DataFrame:
