@@ -106,7 +106,7 @@ def _records(path: str) -> Iterator[tuple[int, int, dict[str, str]]]:
             size, header = len(line), {}
             while (line := file.readline()).strip():
                 key, _, value = line.decode("utf-8", "replace").partition(":")
-                header[key.lower()] = value.strip()
+                header[key.lower()] = value.strip(" \t\r\n")  # other white space belongs to the URL
                 size += len(line)
             size += len(line) + int(header["content-length"])
             yield at, size, header

@@ -16,7 +16,8 @@ def test_round_trip(spark, monkeypatch):
     same, short = "é<p>\r\n\r\nWARC/1.1\r\n" * 60, "short"
     bodies = [None, "", same, short, same + "x", "\r\n\r\n", "퟿\U0001f600 \n"]
     urls = [None, "http://b.Example/x y\n", "https://a.b.example/?q=1#t", "no scheme", "http://a.b.example/é"]
-    rows = [(i, urls[i % 5], bodies[i % 7]) for i in range(150)]
+    urls += [f"http://c.example/{end}" for end in ("\u00a0", "\u3000", "\u0085", "\u2028")]
+    rows = [(i, urls[i % 9], bodies[i % 7]) for i in range(150)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     folder = work_dir(spark, "test-tables")
     pages.repartition(3).write.parquet(f"{folder}/pages.parquet")
