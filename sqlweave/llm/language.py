@@ -7,19 +7,19 @@ if none of those is known either.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sqlweave.llm.shared import stored
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 UNKNOWN = "und"
 # Unseen words remembered by one task.
 _CACHE = 100_000

@@ -43,7 +43,7 @@ def test_pair_sum_equals_the_sum_over_pairs():
 
 def test_odd_texts(spark):
     # Made-up texts: nothing, no letters, one endless word, and a clashing extra column.
-    texts = [(1, None, "en"), (2, "", "en"), (3, "12 !? 3", None), (4, "q" * 300_000, "de"), (5, "the and of", "en"), (6, "der die das", "de")]
+    texts = [(1, None, "en"), (2, "", "en"), (3, "12 !? 3 ½ ² Ⅷ", None), (4, "q" * 300_000, "de"), (5, "the and of", "en"), (6, "der die das", "de")]
     docs = spark.createDataFrame(texts, "doc_id long, text string, lang string").withColumn("score", docs_one())
     found = {r.doc_id: r for r in language.predict_languages(docs, language.fit_languages(docs)).collect()}
     assert [found[k].lang_pred for k in (1, 2, 3, 5, 6)] == ["und", "und", "und", "en", "de"]
