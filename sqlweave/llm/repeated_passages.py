@@ -9,6 +9,10 @@ steps small. Of the strings inside a window only the one with the least name
 stands for it, which equal windows share; neighbouring windows with the same
 one form a group. And when whole groups are equal, all of them are known to be
 repeated and a single one of them goes on to be compared with the rest.
+
+Strings are counted before anything is joined. The few that stand in very many
+places are then found inside the tasks that read the groups, so that their
+places never meet in one task.
 """
 
 from __future__ import annotations
@@ -17,12 +21,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sqlweave.llm.shared import byte_layout, shipped, stored, text_bytes
 from sqlweave.llm.substrings import window_groups
+from sqlweave.operators.relational import semi_join
+
+# A string that covers more than one in so many window groups is common; tasks look for it themselves.
+_COMMON = 10_000
+_MIX = 0x9E3779B97F4A7C15
 
 
 def _ranker(width: int, length: int):
@@ -56,6 +66,30 @@ def _ranker(width: int, length: int):
     return run
 
 
+def _common_runs(names: np.ndarray, texts: np.ndarray):
+    """Arrow task: the window groups with one of the given strings, neighbours joined into runs."""
+    tag = lambda name, text: name.astype(np.uint64) ^ (text.astype(np.uint64) * np.uint64(_MIX))
+    wanted = np.sort(tag(names, texts))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            name, text, first, size = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(1, 5))
+            kept = np.flatnonzero(np.isin(tag(name, text), wanted))
+            owner = batch.column(0).take(pa.array(kept))
+            first, size = first[kept], size[kept]
+            fresh = np.ones(len(kept), bool)
+            if len(kept) > 1:
+                changes = pc.not_equal(owner[1:], owner[:-1]).to_numpy(zero_copy_only=False).astype(bool)
+                fresh[1:] = changes | (first[1:] != first[:-1] + size[:-1])
+            begin = np.flatnonzero(fresh)
+            sizes = np.add.reduceat(size, begin) if len(begin) else size
+            yield pa.RecordBatch.from_arrays(
+                [owner.take(pa.array(begin)), pa.array(first[begin]), pa.array(sizes.astype(np.int32))], names=["id", "first", "size"]
+            )
+
+    return run
+
+
 def _merger(width: int):
     """Arrow task: turn runs of repeated windows into the spans they cover and the gaps between those."""
 
@@ -103,19 +137,21 @@ def repeated_windows(
     length, source, found = min(first_length or -(-width // 2), width), texts, []
     while True:
         groups = stored(source.mapInArrow(_ranker(width, length), schema), "ranked-strings")
-        names = groups.groupBy("name").agg(
-            F.count(F.lit(1)).alias("n"), (F.min("whole") < F.max("whole")).alias("mixed")
+        kinds = stored(
+            groups.groupBy("name", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "first", "size")).alias("one")),
+            "different-strings",
         )
-        again = stored(groups.join(names.where("n > 1").drop("n"), "name"), "repeated-strings")
-        found.append(again.where("NOT mixed").select("id", "first", "size"))
+        most = -(-groups.count() // _COMMON)
+        common = kinds.where((F.col("n") > 1) & (F.col("n") > most)).select("name", "whole").toArrow()
+        if common.num_rows:
+            keys = (common[c].to_numpy() for c in ("name", "whole"))
+            found.append(groups.mapInArrow(_common_runs(*keys), f"id {kind}, first bigint, size int"))
+        again = semi_join(groups, kinds.where(F.col("n").between(2, F.lit(most))), ["name", "whole"])
+        found.append(again.select("id", "first", "size"))
         if length == width:
             break
-        kinds = again.where("mixed").groupBy("name", "whole").agg(
-            F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "first", "size")).alias("one")
-        )
-        kinds = stored(kinds, "mixed-strings")
-        equal = kinds.where("n > 1").select("name", "whole")
-        found.append(again.where("mixed").join(equal, ["name", "whole"], "left_semi").select("id", "first", "size"))
+        shared = kinds.groupBy("name").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+        kinds = semi_join(kinds, shared, ["name"])
         runs = kinds.select("one.*").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("first", "size"))).alias("runs"))
         source = texts.join(shipped(stored(runs, "open-strings")), "id").select("id", "text", "runs")
         gap = width - length

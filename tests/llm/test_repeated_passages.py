@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from sqlweave.llm import repeated_passages
 from sqlweave.llm.repeated_passages import cut_repeats, joined_bytes, joined_text
 
 
@@ -29,8 +30,9 @@ def brute(texts: dict, width: int) -> dict:
     return out
 
 
-@pytest.mark.parametrize("width", [1, 7, 40])
-def test_every_repeated_byte_is_cut(spark, width):
+@pytest.mark.parametrize("width, common", [(1, 10_000), (7, 10_000), (40, 10_000), (40, 10**9), (40, 100), (40, 1)])
+def test_every_repeated_byte_is_cut(spark, monkeypatch, width, common):
+    monkeypatch.setattr(repeated_passages, "_COMMON", common)
     rng = random.Random(width)
     # Made-up texts that share stretches, with runs, copies, nulls and non-ASCII letters.
     passage = "".join(rng.choice("abcdé ") for _ in range(90))
