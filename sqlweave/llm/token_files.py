@@ -18,9 +18,11 @@ import struct
 import uuid
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyarrow import fs
@@ -39,15 +41,16 @@ _HAS_CHECKSUMS = 0x80
 
 # Bytes read at once when neighbouring documents are wanted.
 _READ_BYTES = 8 << 20
-# Characters of distinct words whose ids a task remembers.
-_KNOWN_CHARS = 4 << 20
+# Bytes of text, or a single text, encoded at once, and words given to the tokenizer in one piece.
+_TEXT_BYTES = 16 << 20
+_TOGETHER = 64
 
 
 class TextEncoder:
     """Turn texts into little-endian 32-bit token ids, each text followed by ``end_id`` unless that is None.
 
     ``words_apart`` says that the tokenizer drops white space and never joins
-    text across it. Texts are then encoded word by word, each different word once.
+    text across it. Of the texts that are encoded together, each different word is then encoded once.
     """
 
     def __init__(self, tokenizer: str, end_id: int | None = None, words_apart: bool = False):
@@ -55,23 +58,36 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.end = b"" if end_id is None else struct.pack("<I", end_id)
         self.words_apart = words_apart
-        self.known: dict[str, bytes] = {}
-        self.known_chars = 0
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def __call__(self, text: str) -> bytes:
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and where each word's ids begin."""
+        ids, begins, total = [np.zeros(0, "<u4")], [np.zeros(1, np.int64)], 0
+        for at in range(0, len(words), _TOGETHER):
+            part = words[at : at + _TOGETHER]
+            found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
+            edges = [0, *accumulate(len(w) + 1 for w in part)]
+            places = [*map(found.char_to_token, edges[:-1]), len(found)]
+            if None in places:  # a word begins with characters that the tokenizer drops
+                places = np.searchsorted([begin for begin, _ in found.offsets], edges)
+            ids.append(np.array(found.ids, "<u4"))
+            begins.append(np.array(places[1:], np.int64) + total)
+            total += len(found)
+        return np.concatenate(ids), np.concatenate(begins)
+
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        """Encode an array of texts without nulls."""
         if not self.words_apart:
-            return self._encode([text])[0] + self.end
-        words = re.sub("[\t\n\r]", " ", text).split(" ")
-        if self.known_chars > _KNOWN_CHARS:
-            self.known, self.known_chars = {}, 0
-        fresh = list(set(words).difference(self.known))
-        self.known.update(zip(fresh, self._encode(fresh), strict=True))
-        self.known_chars += sum(map(len, fresh))
-        return b"".join(map(self.known.__getitem__, words)) + self.end
+            found = (self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts.to_pylist())
+            return [np.array(e.ids, "<u4").tobytes() + self.end for e in found]
+        for blank in "\t\n\r":
+            texts = pc.replace_substring(texts, blank, " ")
+        words = pc.split_pattern(texts, " ")
+        different = words.flatten().dictionary_encode()
+        ids, begins = self._encode_words(different.dictionary.to_pylist())
+        by_word = pa.LargeListArray.from_arrays(pa.array(begins), pa.array(ids)).take(different.indices)
+        edges = by_word.offsets.to_numpy()[words.offsets.to_numpy() - words.offsets[0].as_py()] * 4
+        data = by_word.flatten().to_numpy().tobytes()
+        return [data[a:b] + self.end for a, b in pairwise(edges.tolist())]
 
 
 def _store(path: str) -> tuple[fs.FileSystem, str]:
@@ -174,8 +190,11 @@ def write_token_files(
                 store.create_dir(inner, recursive=True)
                 encode, writer = TextEncoder(vocabulary.value, end_id, words_apart), _Writer(path)
                 kind = batch.column(0).type
-            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                writer.add(doc_id.as_py(), encode(text.as_py()))
+            size = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(), dtype=np.int64)
+            parts = np.flatnonzero(np.diff(size // _TEXT_BYTES, prepend=-1, append=-1))
+            for a, b in pairwise(parts.tolist()):
+                for doc_id, tokens in zip(batch.column(0)[a:b].to_pylist(), encode(batch.column(1)[a:b]), strict=True):
+                    writer.add(doc_id, tokens)
         if writer:
             writer.close(kind)
             number = TaskContext.get().partitionId()

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from tokenizers import Tokenizer
@@ -62,10 +63,13 @@ def test_damage_and_odd_rows_are_noticed(spark, tmp_path):
     assert none.collect() == read_token_files(none).collect() == find_documents(none, docs).collect() == []
 
 
-def test_memory_of_words_is_bounded(monkeypatch):
-    monkeypatch.setattr("sqlweave.llm.token_files._KNOWN_CHARS", 20)
+@pytest.mark.parametrize("together", [1, 3, 64])
+def test_words_are_encoded_together(monkeypatch, together):
+    monkeypatch.setattr("sqlweave.llm.token_files._TOGETHER", together)
     with open(VOCABULARY, encoding="utf-8") as file:
         encode = TextEncoder(file.read(), None, True)
-    texts = [f"word{i} again" for i in range(50)]
-    assert [encode(t) for t in texts] == [np.array(encode.tokenizer.encode(t).ids, "<u4").tobytes() for t in texts]
-    assert len(encode.known) < 10
+    texts = [t or "" for t in ODD] + [f"word{i} again\n" for i in range(50)]
+    want = [np.array(encode.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert encode(pa.array(texts)) == want
+    assert encode(pa.array(["skipped", *texts])[1:]) == want
+    assert encode(pa.array([], pa.string())) == []
