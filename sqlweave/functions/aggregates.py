@@ -5,8 +5,7 @@ share a query with built-in ones, and neither merges partial results. A
 named aggregate here is therefore a *macro*: ``name(arg, ...)`` in SQL is
 replaced by an expression over Spark's built-in, mergeable aggregates
 before the query runs, so partial and final aggregation agree and the
-expression stays inside generated code. ``map_agg`` has no such expression;
-its maps are merged beside the query and joined to its groups.
+expression stays inside generated code.
 """
 
 from __future__ import annotations
@@ -14,12 +13,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from sqlweave.functions.maps import merge_maps_unordered
+from pyspark.sql import DataFrame
 
 
 @dataclass(frozen=True)
@@ -133,87 +128,24 @@ def _without_comments(sql: str) -> str:
     return _COMMENT.sub(lambda m: m[1] or " ", sql)
 
 
-def _outline(sql: str) -> str:
-    """The SQL with quoted text and everything in parentheses blanked out, all else in place."""
-    out, depth = [], 0
-    for ch in re.sub(_QUOTED, lambda m: "\0" * len(m[0]), sql, flags=re.DOTALL):
-        depth -= ch == ")"
-        out.append("\0" if depth else ch)
-        depth += ch == "("
-    return "".join(out)
-
-
-_MAP_AGG = re.compile(r"\bmap_agg\s*\(", re.IGNORECASE)
-_GROUPED_SELECT = re.compile(
-    r"(?P<before>.*?)\bSELECT\b(?P<items>.*?)\bFROM\b(?P<rows>.*?)(?:\bGROUP\s+BY\b(?P<keys>.*?))?"
-    r"(?P<having>\bHAVING\b.*?)?(?P<order>\b(?:ORDER\s+BY|LIMIT)\b.*)?",
-    re.IGNORECASE | re.DOTALL,
-)
-_ALIASED = re.compile(r"(.*\S)\s+AS\s+(`[^`]+`|\w+)", re.IGNORECASE | re.DOTALL)
-
-
-def _named(item: str) -> tuple[str, str]:
-    """Expression and output name of an item of a select list."""
-    found = _ALIASED.fullmatch(item)
-    return (found[1], found[2].strip("`")) if found else (item, item)
-
+def map_agg_macro(name: str = "map_agg") -> AggregateMacro:
+    """``map_agg(name, value)``: a map of a group's names and values; rows with a NULL name add nothing.
 
-def _run_with_map_agg(spark, sql: str) -> DataFrame:
-    """Run a grouped SELECT whose select list calls ``map_agg(m)``.
-
-    Per group and map key, ``map_agg`` gives the largest non-NULL value. The
-    other columns are aggregated by Spark as written; the maps are merged
-    from the same rows and group keys by ``merge_maps_unordered``, so neither the
-    number of map keys nor that of rows in a group is limited, and the two
-    grouped results are joined.
+    Names must be distinct in each group, so that only one entry per name is
+    gathered however many rows it came from. Merging maps therefore takes two
+    tables: the best value per group and name, then this aggregate.
     """
-    from sqlweave.plans.templates import run_sql
+    return AggregateMacro(
+        name, 2, lambda a: f"map_from_entries(collect_list(CASE WHEN {a[0]} IS NOT NULL THEN struct({a[0]}, {a[1]}) END))"
+    )
 
-    found = _GROUPED_SELECT.fullmatch(_outline(sql))
-    part = {k: sql[slice(*found.span(k))] for k in found.groupdict()} if found else {}
-    if not found or any(_MAP_AGG.search(text) for k, text in part.items() if k != "items"):
-        raise ValueError("map_agg belongs in the select list of a grouped SELECT; make a subquery a table of its own")
-    before, rows = part["before"], part["rows"]
-    items = [_named(i) for i in _split_args(part["items"])]
-    columns = {c.lower() for c in run_sql(spark, f"{before} SELECT * FROM {rows}").columns}
-    aliases = {name.lower(): text for text, name in items if name.lower() not in columns}
-    keys = [
-        items[int(k) - 1][0] if k.isdigit() else aliases.get(k.strip("`").lower(), k) for k in _split_args(part["keys"])
-    ]
-    names = [f"__key{i}" for i in range(max(1, len(keys)))]
-    named_keys = [f"{k} AS {n}" for k, n in zip(keys or ["0"], names, strict=True)]
-    plain = [text for text, _ in items if not _MAP_AGG.search(text)]
-    group_by = f"GROUP BY {', '.join(keys)}" if keys else ""
-    select = ", ".join([*plain, *named_keys, "count(*) AS __n"])
-    out = run_sql(spark, f"{before} SELECT {select} FROM {rows} {group_by} {part['having']}")
-    out = out.toDF(*[f"__item{i}" for i in range(len(plain))], *names, "__n")
-    results, n_plain, n_maps = [], 0, 0
-    for text, name in items:
-        if not _MAP_AGG.search(text):
-            results.append(F.col(f"__item{n_plain}").alias(name))
-            n_plain += 1
-            continue
-        while call := _MAP_AGG.search(text):
-            end, merged = _closing(text, call.end() - 1), f"__map{n_maps}"
-            maps = run_sql(spark, f"{before} SELECT {', '.join(named_keys)}, {text[call.end():end]} AS __map FROM {rows}")
-            side = merge_maps_unordered(maps, names, "__map", merged).toDF(*[f"{merged}{n}" for n in names], merged)
-            same = reduce(Column.__and__, [F.col(n).eqNullSafe(F.col(f"{merged}{n}")) for n in names])
-            empty = F.create_map().cast(side.schema[merged].dataType)
-            out = out.join(side, same, "left").withColumn(merged, F.coalesce(merged, empty))
-            text, n_maps = text[: call.start()] + merged + text[end + 1 :], n_maps + 1
-        results.append(F.expr(text).alias(name))
-    out = out.select(*results)
-    if part["order"]:
-        order = part["order"].replace("{", "{{").replace("}", "}}")
-        return spark.sql(f"SELECT * FROM {{grouped}} {order}", grouped=out)
-    return out
+
+#: Named aggregates that every query knows.
+BUILT_IN = {"map_agg": map_agg_macro()}
 
 
 def run_with_aggregates(spark, sql: str, macros: Mapping[str, AggregateMacro] | None = None) -> DataFrame:
-    """Expand named aggregates in ``sql`` and run it; ``map_agg(m)`` is always available."""
+    """Expand named aggregates in ``sql``, the built-in ones included, and run it."""
     from sqlweave.plans.templates import run_sql
 
-    query = expand_aggregates(sql, macros or {})
-    bare = _without_comments(query)
-    calls_map_agg = _MAP_AGG.search(re.sub(_QUOTED, "", bare, flags=re.DOTALL))
-    return _run_with_map_agg(spark, bare) if calls_map_agg else run_sql(spark, query)
+    return run_sql(spark, expand_aggregates(sql, {**BUILT_IN, **(macros or {})}))

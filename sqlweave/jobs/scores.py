@@ -27,17 +27,25 @@ def map_agg_unordered(spark: SparkSession, root: str) -> DataFrame:
 
 
 def map_agg_in_sql(spark: SparkSession, root: str) -> DataFrame:
-    """``map_agg`` called by name from table SQL next to ``count(*)``.
+    """``map_agg`` called by name from table SQL next to ordinary aggregates.
 
-    Every declared run knows the aggregate; any number of score names is merged.
+    The first table keeps the largest value of each key and score name, and counts
+    every row once; the second gathers one entry per name. Both combine
+    map-side, so neither rows nor names of a key are limited.
     """
     defs = Definitions()
     defs.frame("score_maps", score_maps(spark, root))
     defs.sql(
-        "merged",
-        "SELECT join_key_, count(*) AS n, map_agg(scores) AS scores FROM score_maps GROUP BY join_key_",
+        "best",
+        "SELECT join_key_, name, max(value) AS value, count_if(coalesce(pos, 0) = 0) AS n "
+        "FROM score_maps LATERAL VIEW OUTER posexplode(scores) AS pos, name, value GROUP BY join_key_, name",
         inputs="score_maps",
     )
+    defs.sql(
+        "merged",
+        "SELECT join_key_, sum(n) AS n, map_agg(name, value) AS scores FROM best GROUP BY join_key_",
+        inputs="best",
+    )
     return DeclaredRun(spark, defs).run([output("merged", to="view")])["merged"]
 
 

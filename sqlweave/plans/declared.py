@@ -21,9 +21,9 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from sqlweave.functions.aggregates import AggregateMacro, expand_aggregates, run_with_aggregates
+from sqlweave.functions.aggregates import BUILT_IN, AggregateMacro, expand_aggregates
 from sqlweave.plans.column_groups import ColumnGroups
-from sqlweave.plans.templates import fill_template
+from sqlweave.plans.templates import fill_template, run_sql
 from sqlweave.session import cut_lineage
 from sqlweave.sinks import writers
 from sqlweave.sources import files
@@ -290,10 +290,10 @@ class DeclaredRun:
         if table.kind == "transform":
             ctx = StepContext(spark, table.name, inputs, union, dict(self.variables))
             return table.transform(ctx)
-        query = expand_aggregates(self._fill(table.sql), self.aggregates)
+        query = expand_aggregates(self._fill(table.sql), {**BUILT_IN, **self.aggregates})
         self.final_sql[table.name] = query
         try:
-            return run_with_aggregates(spark, query)
+            return run_sql(spark, query)
         except AnalysisException as exc:
             raise DeclarationError(f"table {table.name!r} does not analyze: {exc}\nSQL: {query}") from exc
 
