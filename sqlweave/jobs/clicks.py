@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sqlweave.functions import packed
-from sqlweave.operators import sampling, timeseries
+from sqlweave.operators import sampling, slices, timeseries
+from sqlweave.operators.volume_ranges import volume_ranges
 from sqlweave.plans.column_groups import ColumnGroups
 from sqlweave.plans.declared import DeclaredRun, Definitions, output
 from sqlweave.plans.templates import run_template
-from sqlweave.session import cut_lineage
+from sqlweave.session import cut_lineage, work_dir
+from sqlweave.sinks.writers import table_sink
 from sqlweave.sources.tables import catalog_sql_source, read_table, table_scan
 
 DEFAULT_DAY = "2024-03-07"
@@ -276,6 +278,46 @@ def spread_sample(spark: SparkSession, root: str, n: int = 20, seed: int = 42, m
     return sample.select(F.col("stratum").cast("int").alias("stratum"), "log_id", "dt", "join_key_")
 
 
+def click_replay_ranges(spark: SparkSession, root: str, threshold: int = 100) -> DataFrame:
+    """The whole log cut into consecutive ranges of time that can be loaded again one by one."""
+    return volume_ranges(clicks(spark, root), "click_ts", threshold)
+
+
+def proportional_click_sample(spark: SparkSession, root: str, rows_per_draw: int = 50, seed: int = 42) -> DataFrame:
+    """One click of every ``rows_per_draw``, each join key in proportion to its clicks."""
+    log = clicks(spark, root).select("join_key_", "log_id", "dt")
+    n = max(1, -(-log.count() // rows_per_draw))
+    sample = slices.proportional_sample(log, n, "join_key_", "log_id", "dt", seed=seed)
+    return sample.select("stratum", "log_id", "dt", "join_key_")
+
+
+def click_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of every join key; a longer pause than the gap starts a new one."""
+    return slices.sessions(clicks(spark, root), "join_key_", "click_ts", gap_minutes * 60_000)
+
+
+def late_click_repair(
+    spark: SparkSession, root: str, result_table: str = "repaired_clicks", result_path: str | None = None
+) -> DataFrame:
+    """Every click once, in the partition of the UTC day on which it happened.
+
+    Writes ``result_table``, parted by ``dt``, and returns it. Clicks without a
+    time, or with one outside the years 1 to 9999, stay on their day. Of copies
+    that differ, the one with the least values in column order is kept.
+    """
+    log = clicks(spark, root)
+    kept = log.groupBy("log_id").agg(F.min(F.struct(*log.columns)).alias("click")).select("click.*")
+    days = F.floor(F.col("click_ts") / timeseries.DAY_MS)
+    first, last = (F.unix_date(F.lit(day).cast("date")) for day in ("0001-01-01", "9999-12-31"))
+    known = F.when((days >= first) & (days <= last), days).cast("int")
+    day = F.date_from_unix_date(known).cast("string")
+    repaired = kept.withColumn("dt", F.coalesce(day, F.col("dt")))
+    # Files follow the days, and a large day gets several.
+    path = result_path or work_dir(spark, result_table)
+    table = table_sink(spark, repaired.hint("rebalance", "dt"), result_table, path=path, partition_by=["dt"])
+    return table.select(*log.columns)
+
+
 # SQL function body: trim edge spaces, then lower-case by Unicode rules.
 NORM_KEY = "(s STRING) RETURNS STRING RETURN lower(trim(s))"
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,6 +73,7 @@ def table_sink(
     path: str | None = None,
     staging_path: str | None = None,
     partitions: int | None = None,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Create or overwrite catalog table ``table`` with the rows of ``df``.
 
@@ -78,7 +81,8 @@ def table_sink(
     the same columns in another order receives each value in its own column.
     With ``staging_path`` the rows are first written there and the table is
     loaded from the staged files, so a failed write never leaves a half table.
-    ``path`` makes a new table external, stored at that location.
+    ``path`` makes a new table external, stored at that location, and
+    ``partition_by`` parts it by columns.
     """
     rows = _maybe_repartition(df, partitions)
     if staging_path:
@@ -94,5 +98,7 @@ def table_sink(
         writer = rows.write.format(fmt or DEFAULT_FORMAT)
         if path:
             writer = writer.option("path", path)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(table)
     return spark.table(table)
