@@ -204,13 +204,16 @@ def find_overlap(
     """Words of documents that lie in a run of ``window`` words also found in an item.
 
     An item with fewer words counts as one run; one without words never
-    matches. Returns one row per document: the id column, n_words, spans
+    matches. Returns one row per document, repeated rows and ids included: the id column, n_words, spans
     (merged stretches of hit words, with their bytes) and items (ids as text,
     sorted). Null and empty texts have no words. Items are split into blocks of
     ``block_bytes``, each read against all documents, so one automaton stays
     small however many items there are.
     """
-    texts = docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("text"))
+    # The digest keeps different texts with one id apart when the results of blocks meet.
+    text = text_bytes(text_col)
+    key = F.struct(F.col(id_col).alias("id"), F.sha2(text, 256).alias("digest"))
+    texts = docs.select(key.alias("id"), text.alias("text"))
     chosen = stored(
         items.select(F.col(item_id_col).cast("string").alias("item"), text_bytes(item_text_col).alias("text"))
         .where(F.col("item").isNotNull()),
@@ -231,8 +234,10 @@ def find_overlap(
             F.max("n_words").alias("n_words"),
             _merged(F.flatten(F.collect_list("spans"))).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+            (F.count(F.lit(1)) / len(parts)).cast("int").alias("rows"),
         )
-    return out.withColumnRenamed("id", id_col)
+        out = out.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+    return out.select(F.col("id.id").alias(id_col), "n_words", "spans", "items")
 
 
 def hit_words(spans: str = "spans") -> F.Column:
@@ -243,18 +248,23 @@ def hit_words(spans: str = "spans") -> F.Column:
 def remove_overlap(docs: DataFrame, items: DataFrame, max_share: float = 0.5, window: int = 10) -> DataFrame:
     """Cut item passages out of documents; drop documents that mostly consist of them.
 
-    ``docs`` has doc_id, text and any other columns, all of which come back.
-    A document goes when more than ``max_share`` of its words are hit; other
-    texts lose just the hit stretches, and texts without any stay as they are.
+    ``docs`` has text and any other columns, all of which come back whatever
+    their names. A document goes when more than ``max_share`` of its words are
+    hit; other texts lose just the hit stretches, and texts without any, null
+    and empty ones included, stay as they are. Equal texts fare alike, so
+    repeated rows and ids need no care.
     """
-    found = find_overlap(docs, items, window=window).where(F.size("spans") > 0)
-    found = stored(found.select(F.col("doc_id").alias("__id"), "n_words", "spans"), "overlap-spans")
-    ends = F.concat(F.array(F.lit(0)), F.transform("spans", lambda s: s["end_byte"]))
-    starts = F.concat(F.transform("spans", lambda s: s["first_byte"]), F.array(F.octet_length("text")))
+    digest = F.sha2(text_bytes("text"), 256)
+    found = find_overlap(docs.select(digest.alias("digest"), "text"), items, "digest", window=window)
+    hits = found.where(F.size("spans") > 0).dropDuplicates(["digest"])
+    hits = stored(hits.select(F.struct("digest", "n_words", "spans").alias("__hits")), "overlap-spans")
+    spans = F.col("__hits.spans")
+    ends = F.concat(F.array(F.lit(0)), F.transform(spans, lambda s: s["end_byte"]))
+    starts = F.concat(F.transform(spans, lambda s: s["first_byte"]), F.array(F.octet_length("text")))
     raw = F.col("text").cast("binary")
     pieces = F.zip_with(ends, starts, lambda a, b: F.substring(raw, a + 1, b - a).cast("string"))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
-    kept = docs.join(shipped(found), docs["doc_id"] == found["__id"], "left").where(
-        F.col("spans").isNull() | (hit_words() <= max_share * F.col("n_words"))
+    text = F.when(spans.isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
+    kept = docs.join(shipped(hits), digest == F.col("__hits.digest"), "left").where(
+        spans.isNull() | (hit_words("__hits.spans") <= max_share * F.col("__hits.n_words"))
     )
     return kept.withColumn("text", text).select(*docs.columns)

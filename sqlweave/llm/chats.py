@@ -69,14 +69,13 @@ def fingerprint(paths: list[str] | tuple[str, ...]) -> str:
 
 
 def layout_of(schema: T.StructType, layouts: tuple[Layout, ...] = LAYOUTS) -> Layout:
-    """The declared layout with the schema's fingerprint; columns that no layout names are left out of it."""
-    known = {p.split("[")[0].split(".")[0] for layout in layouts for p in layout.paths}
-    paths = field_paths(T.StructType([f for f in schema if f.name in known]))
-    by_print = {fingerprint(layout.paths): layout for layout in layouts}
-    try:
-        return by_print[fingerprint(paths)]
-    except KeyError:
-        raise ValueError(f"no layout is declared for the fields {sorted(paths)}") from None
+    """The first declared layout whose fingerprint its own columns have; other columns don't matter."""
+    for layout in layouts:
+        own = {p.split("[")[0].split(".")[0] for p in layout.paths}
+        paths = field_paths(T.StructType([f for f in schema if f.name in own]))
+        if fingerprint(paths) == fingerprint(layout.paths):
+            return layout
+    raise ValueError(f"no layout is declared for the fields {sorted(field_paths(schema))}")
 
 
 def to_turns(records: DataFrame, id_col: str, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:

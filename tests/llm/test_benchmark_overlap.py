@@ -45,6 +45,27 @@ def test_removal_cuts_hits_and_drops_mostly_copied_texts(spark):
     item = "one two three four five six seven eight nine ten eleven"
     docs = [(1, "Été: " + item.upper() + "! and " + "more " * 20, 7), (2, item + " x", 8), (3, "clean  text\n", None), (4, None, 1)]
     frame = spark.createDataFrame(docs, "doc_id long, text string, spans int")
-    got = remove_overlap(frame.withColumnRenamed("spans", "n_chars"), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    got = remove_overlap(frame, spark.createDataFrame([(1, item)], "item_id long, text string"))
     assert {r.doc_id: r.text for r in got.collect()} == {1: "Été: ! and " + "more " * 20, 3: "clean  text\n", 4: None}
-    assert got.columns == ["doc_id", "text", "n_chars"]
+    assert got.columns == ["doc_id", "text", "spans"]
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 20, 40])
+def test_repeated_ids_and_rows_stay_apart(spark, block_bytes):
+    items = [(i, f"a{i} b c d e") for i in range(6)]
+    docs = [(1, "a1 b c d e x"), (1, "a1 b c d e x"), (1, "x"), (None, "a2 b c d e"), (None, None)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    got = find_overlap(frame, spark.createDataFrame(items, "item_id long, text string"), window=5, block_bytes=block_bytes)
+    found = [(r.doc_id, r.n_words, r.n) for r in got.select("doc_id", "n_words", hit_words().alias("n")).collect()]
+    assert sorted(found, key=str) == sorted([(1, 6, 5), (1, 6, 5), (1, 1, 0), (None, 5, 5), (None, 0, 0)], key=str)
+
+
+def test_removal_keeps_repeated_rows_and_clashing_columns(spark):
+    item = "one two three four five six seven eight nine ten"
+    docs = [(1, item + " more" * 12, 1, 2)] * 2 + [(1, "other", 3, 4), (None, item, 5, 6), (None, "", 7, 8)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, n_words int, digest int")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    want = [(1, " more" * 12, 1, 2)] * 2 + [(1, "other", 3, 4), (None, "", 7, 8)]
+    assert sorted(map(tuple, remove_overlap(frame, items).collect()), key=str) == sorted(want, key=str)
+    assert remove_overlap(frame.limit(0), items).collect() == []
+    assert remove_overlap(frame, items.limit(0)).count() == 5

@@ -121,3 +121,9 @@ def test_layouts_give_the_same_turns(spark):
     assert all([tuple(t) for t in turns] == [("user", "q"), ("assistant", "a")] for turns in found)
     with pytest.raises(ValueError, match="no layout"):
         chats.to_turns(spark.sql("SELECT 1 id, 'q' prompt"), "id")
+
+
+def test_other_columns_do_not_hide_a_layout(spark):
+    turns = spark.createDataFrame([(1, 0, "user", "hi", "x", "y")], "conv_id int, turn int, role string, text string, input string, output string")
+    assert chats.layout_of(turns.schema).order == "turn"
+    assert [r.turns for r in chats.to_turns(turns, "conv_id").collect()] == [[("user", "hi")]]

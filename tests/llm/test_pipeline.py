@@ -29,3 +29,15 @@ def test_stages_keep_clean_documents(spark, data_dir):
 
 def test_odd_tables(spark, data_dir):
     assert corpus_pipeline.run(spark, os.path.join(data_dir, "odd")).count() > 0
+
+
+def test_mix_repeats_equal_rows_alike_whatever_the_columns(spark):
+    rows = [(1, "a b c", "x", 7, 8, 9), (1, "a b c", "x", 7, 8, 9), (None, "d e", None, 1, 2, 3), (3, None, "x", 1, 2, 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int, copy int, size int")
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    assert mixed.columns == ["doc_id", "text", "source", "copies", "size", "copy"]
+    numbers = {}
+    for r in mixed.collect():
+        numbers.setdefault(r.doc_id, []).append(r["copy"])
+    assert sorted(numbers.get(1, [])) == sorted([*range(1, max(numbers.get(1, [0])) + 1)] * 2)
+    assert corpus_pipeline.mix(spark, docs.limit(0), "").count() == 0
