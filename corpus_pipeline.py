@@ -61,10 +61,16 @@ def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents to meet the sources' shares; column copy numbers the repeats."""
-    copies = stored(mix_sources(docs).select("doc_id", "copies").where("copies > 0"), "document-copies")
-    repeated = docs.join(shipped(copies), "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(*docs.columns, "copy")
+    """Repeat and leave out documents to meet the sources' shares; column copy numbers the repeats.
+
+    Rows with one doc_id are repeated alike, each by itself. A column that is
+    already named copy is replaced.
+    """
+    plan = mix_sources(docs).groupBy(F.col("doc_id").alias("__id")).agg(F.max("copies").alias("__copies"))
+    plan = stored(plan.where("__copies > 0"), "document-copies")
+    wanted = docs.join(shipped(plan), F.col("doc_id").eqNullSafe(F.col("__id")))
+    columns = [c for c in docs.columns if c != "copy"]
+    return wanted.select(*columns, F.explode(F.sequence(F.lit(1), "__copies")).alias("copy"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
