@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from sqlweave.llm.embedding_neighbours import link_embeddings, linked_pairs
+from sqlweave.llm import embedding_neighbours
+from sqlweave.llm.embedding_neighbours import _close_pairs, link_embeddings, linked_pairs, nearest_shards
+from sqlweave.llm.small_world import SmallWorld
 
 
 @pytest.mark.parametrize("shard_size", [4096, 150])
@@ -69,3 +71,24 @@ def test_rare_links_are_not_missed(alone):
 def test_no_rows(spark):
     frame = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert link_embeddings(frame).collect() == []
+
+
+def test_vectors_join_few_shards_and_meet_their_links_there():
+    rng = np.random.default_rng(4)
+    unit = [v / np.linalg.norm(v, axis=1, keepdims=True) for v in rng.normal(size=(3, 3000, 64))]
+    near = unit[0] + 0.19 * unit[1]
+    near /= np.linalg.norm(near, axis=1, keepdims=True)
+    graph = SmallWorld.build(unit[2][:600].astype(np.float32))
+    found = nearest_shards(graph, np.concatenate([unit[0], near]).astype(np.float32), 0.98, 0.99)
+    assert found.shape[1] <= 8
+    assert (found[:3000, :, None] == found[3000:, None, :]).any(axis=(1, 2)).mean() > 0.98
+
+
+def test_large_shards_are_searched_through_a_graph(monkeypatch):
+    points = np.random.default_rng(6).normal(size=(900, 16))
+    points[450:] = points[:450] + 0.02 * points[450:]
+    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+    scanned = {(int(a), int(b)) for i, j, _ in _close_pairs(points, 0.98, 0.99) for a, b in zip(i, j, strict=True)}
+    monkeypatch.setattr(embedding_neighbours, "_SCANNED", 100)
+    searched = {(int(a), int(b)) for i, j, _ in _close_pairs(points, 0.98, 0.99) for a, b in zip(i, j, strict=True)}
+    assert len(scanned) >= 450 and len(searched & scanned) >= 0.99 * len(scanned)
