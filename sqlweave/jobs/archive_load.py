archive_table_load: write lines to their partitions without sorting them

Symptom: Loading many log archives spilled to disk twice, when lines were parted into good and malformed ones and when the good ones went to their days.
Evidence: Spark sorts all rows of a task by partition before a partitioned write. With 37.3 million lines from 5000 archives, on 6 tasks sharing 5.4 GB of heap, these two sorts spilled 1859 MB to disk and held up to 806 MB in a task.
Fix: Tasks keep up to 8 partition files open and write rows as they come; only a task that meets more partitions sorts the rest. overwrite_staged_partitions does the same for every table it fills.
Effect: at 1 GB of input CPU 501 -> 422 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.15 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 839 -> 34 MB; at 6 GB of input CPU 1686 -> 1467 s, shuffle 4.96 -> 4.94 GB, spill 5.93 -> 0.00 GB, read 1.39 -> 1.08 GB, longest task 121 -> 100 s, peak JVM execution memory of a task 1847 -> 35 MB; with hot keys, at 1 GB of input CPU 429 -> 445 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.15 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 839 -> 34 MB.

@@ -12,7 +12,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sqlweave.session import staging_dir, work_dir
-from sqlweave.sinks.partitions import create_partitioned_table, overwrite_partition, overwrite_staged_partitions
+from sqlweave.sinks.partitions import (
+    create_partitioned_table,
+    overwrite_partition,
+    overwrite_staged_partitions,
+    unsorted_writes,
+)
 from sqlweave.sources.archive import staged_members
 
 GOOD = "dt string, file_name_ string, join_key_ string, event_id string, cnt bigint, note string"
@@ -79,7 +84,8 @@ def load_archives(
     lines = typed_lines(staged_members(files, fail_on_error))
     lines = lines.observe(counts, F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("rejected"))
     with staging_dir(spark, "archive-lines") as folder:
-        lines.write.partitionBy("good").parquet(folder)
+        with unsorted_writes(spark):
+            lines.write.partitionBy("good").parquet(folder)
         parted = spark.read.schema(lines.schema).parquet(folder)
         good = parted.where("good")
         days = [r.dt for r in good.select("dt").distinct().collect()]

@@ -12,6 +12,7 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from sqlweave.jobs.archive_load import load_archives
 from sqlweave.sources import archive
@@ -122,3 +123,19 @@ def test_lines_are_loaded_or_set_apart(spark):
     kept = spark.table(table).where("dt = '2024-01-01'").collect()
     assert len(kept) == 1 and spark.table(table).count() == good.total() + 1
     assert load_archives(spark, as_files(spark, {"none": b""}), table, rejected).rows.collect() == []
+
+
+def test_lines_are_not_sorted_to_be_written(spark, monkeypatch):
+    spark.sql("CREATE TABLE IF NOT EXISTS test_sorting (n long, dt string) USING parquet PARTITIONED BY (dt)")
+    insert = "EXPLAIN INSERT INTO test_sorting SELECT id, string(id) FROM range(9)"
+    plans = []
+    for name in ("parquet", "insertInto"):  # the staged lines, then the table
+        def write(writer, *args, plain=getattr(DataFrameWriter, name), **options):
+            plans.append(spark.sql(insert).first()[0])
+            return plain(writer, *args, **options)
+
+        monkeypatch.setattr(DataFrameWriter, name, write)
+    data = packed([("logs/2024-03-01/a", b"k\te\t1\tn\nx")])
+    load_archives(spark, as_files(spark, {"new": data}), "test_unsorted_lines", "test_unsorted_rejected")
+    assert ["Sort" in plan for plan in plans] == [False, False]
+    assert "Sort" in spark.sql(insert).first()[0]  # the session is as it was

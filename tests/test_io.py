@@ -200,6 +200,17 @@ def test_staged_partitions_replace_only_their_own(spark):
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
 
 
+def test_one_task_can_replace_many_partitions(spark):
+    table = "many_partitions_check"
+    days = [None, *(f"d{i}" for i in range(40))]
+    rows = [(i, days[i % 41]) for i in range(400)]
+    start = spark.createDataFrame([(-1, "d7"), (-2, "kept")], "id bigint, dt string")
+    partitions.create_partitioned_table(spark, start, table, ["dt"], work_dir(spark, table), "parquet")
+    staged = spark.createDataFrame(rows, "id bigint, dt string").coalesce(1)
+    partitions.overwrite_staged_partitions(spark, table, staged, "parquet")
+    assert sorted((r.id, r.dt) for r in spark.table(table).collect()) == [(-2, "kept"), *rows]
+
+
 # -- streams --------------------------------------------------------------------------
 
 def test_option_overrides():
