click_sessions: finish sessions within their slice of the log

Symptom: Grouping clicks into sessions moved several times more data between tasks than it read.
Evidence: All clicks went to their slices twice, once only to learn where the last session of each slice begins, and then all sessions were moved by key again. 714000 clicks wrote 152 MB of shuffle data and read 181 MB.
Fix: Each slice now finds its sessions in one go and writes them down. Only the first session of a slice can continue an earlier one; these few rows, at most one for each slice, are added to the sessions that they belong to by a broadcast join.
Effect: at 1 GB of input CPU 380 -> 289 s, shuffle 1.52 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 268 -> 151 MB; at 6 GB of input CPU 936 -> 712 s, shuffle 9.29 -> 5.49 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 470 -> 336 MB; with hot keys, at 1 GB of input CPU 317 -> 327 s, shuffle 1.33 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 268 -> 185 MB.

@@ -26,6 +26,14 @@ def in_slices(df: DataFrame, *order: str) -> DataFrame:
     return cut_lineage(df.repartitionByRange(parts, *order).withColumn(SLICE, F.spark_partition_id()))
 
 
+def latest_before(sliced: DataFrame, value: str, *order: str) -> DataFrame:
+    """For each slice, the latest ``value`` that is not NULL in all slices before it (``carried``)."""
+    ends = sliced.groupBy(SLICE).agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias("end"))
+    # One row for each slice.
+    earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    return ends.select(SLICE, F.last("end", True).over(earlier).alias("carried"))
+
+
 def with_latest(sliced: DataFrame, name: str, value: Column, *order: str, own: bool = True) -> DataFrame:
     """Add the latest ``value`` that is not NULL up to each row, in the order of ``in_slices``.
 
@@ -34,12 +42,7 @@ def with_latest(sliced: DataFrame, name: str, value: Column, *order: str, own: b
     """
     rows = sliced.withColumn("__value", value)
     upto = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if own else -1)
-    ends = rows.groupBy(SLICE).agg(
-        F.max_by("__value", F.when(F.col("__value").isNotNull(), F.struct(*order))).alias("__end")
-    )
-    # One row for each slice.
-    earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = ends.select(SLICE, F.last("__end", True).over(earlier).alias("__carried"))
+    carried = latest_before(rows, "__value", *order).withColumnRenamed("carried", "__carried")
     found = F.coalesce(F.last("__value", True).over(upto), F.col("__carried"))
     return rows.join(F.broadcast(carried), SLICE).withColumn(name, found).drop("__value", "__carried")
 
@@ -82,13 +85,41 @@ def sessions(df: DataFrame, key: str, at: str, gap: int) -> DataFrame:
     """Rows of each key in sessions: a row more than ``gap`` after the one before it starts a new one.
 
     Returns the key, start_ms, end_ms and n, the number of rows. Rows without
-    key or time are left out. A frequent key is spread over slices by time.
+    key or time are left out. A frequent key is spread over slices by time. Each
+    slice finds its own sessions; only the first of them can go on from an earlier
+    slice, so these few rows are added to the sessions that they belong to.
     """
     rows = df.where(F.col(key).isNotNull() & F.col(at).isNotNull())
     counts = rows.groupBy(F.col(key).alias("key"), F.col(at).alias("at")).agg(F.count(F.lit(1)).alias("n"))
     sliced = in_slices(counts, "key", "at")
-    seen = with_latest(sliced, "last", F.struct("key", "at"), "key", "at", own=False)
+    in_turn = Window.partitionBy(SLICE).orderBy("key", "at")
+    upto = in_turn.rowsBetween(Window.unboundedPreceding, 0)
+    seen = with_latest(sliced, "last", F.struct("key", "at"), "key", "at", own=False).withColumn("upto", F.sum("n").over(upto))
     goes_on = (F.col("last.key") == F.col("key")) & (F.col("at") - F.col("last.at") <= gap)
-    starts = F.when(~F.coalesce(goes_on, F.lit(False)), F.col("at"))
-    found = with_latest(seen, "start_ms", starts, "key", "at").groupBy("key", "start_ms")
-    return found.agg(F.max("at").alias("end_ms"), F.sum("n").alias("n")).withColumnRenamed("key", key)
+    begins = ~F.coalesce(goes_on, F.lit(False))
+    marked = seen.select(
+        SLICE, "key", "at", "upto", F.when(begins, F.col("at")).alias("start"), F.when(begins, F.col("upto") - F.col("n")).alias("before")
+    )
+    ends = marked.select(
+        SLICE,
+        "key",
+        F.last("start", True).over(upto).alias("start_ms"),
+        F.col("at").alias("end_ms"),
+        (F.col("upto") - F.coalesce(F.last("before", True).over(upto), F.lit(0))).alias("n"),
+        F.lead("start", 1, 0).over(in_turn).isNotNull().alias("ends"),
+    )
+    found = cut_lineage(ends.where("ends").drop("ends"))
+    # At most one row for each slice.
+    further = (
+        found.where("start_ms IS NULL")
+        .join(latest_before(found, "start_ms", "key", "end_ms"), SLICE)
+        .groupBy("key", F.col("carried").alias("start_ms"))
+        .agg(F.max("end_ms").alias("last_ms"), F.sum("n").alias("more"))
+    )
+    whole = found.where("start_ms IS NOT NULL").join(F.broadcast(further), ["key", "start_ms"], "left")
+    return whole.select(
+        F.col("key").alias(key),
+        "start_ms",
+        F.coalesce("last_ms", "end_ms").alias("end_ms"),
+        (F.col("n") + F.coalesce("more", F.lit(0))).alias("n"),
+    )

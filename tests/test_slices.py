@@ -54,21 +54,30 @@ def test_sample_has_one_row_of_every_stratum(spark, n):
         assert proportional_sample(frame, n, "k", "i", seed=1).orderBy("stratum").collect() != got
 
 
-def test_sessions_go_on_from_slice_to_slice(spark):
+@pytest.mark.parametrize("gap", [10, 4000])
+def test_sessions_go_on_from_slice_to_slice(spark, gap):
     rng = random.Random(4)
     rows = [(rng.choice(["hot"] * 8 + ["a", "A", None]), rng.choice([None, *range(0, 4000, 5)])) for _ in range(1200)]
     rows += [("long", t) for t in range(0, 3000, 10)] + [("edge", 0), ("edge", 10), ("edge", 21)]
     want, last = [], None
     for key, at in sorted(r for r in rows if None not in r):
-        if last == key and at - want[-1][2] <= 10:
+        if last == key and at - want[-1][2] <= gap:
             want[-1][2:] = [at, want[-1][3] + 1]
         else:
             want.append([key, at, at, 1])
         last = key
-    got = sessions(spark.createDataFrame(rows, "k string, t long"), "k", "t", 10).collect()
+    got = sessions(spark.createDataFrame(rows, "k string, t long"), "k", "t", gap).collect()
     assert sorted(map(list, got)) == want
 
 
+def test_only_sessions_cut_by_slices_are_moved_again(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 50)], "k string, t long")
+    plan = sessions(rows, "k", "t", 10)._jdf.queryExecution().executedPlan().toString()
+    all_sessions = plan.partition("BroadcastExchange")[0]
+    assert "Scan ExistingRDD" in all_sessions and "Exchange" not in all_sessions
+    assert sessions(rows.limit(0), "k", "t", 10).collect() == []
+
+
 @pytest.mark.parametrize(("max_rows", "max_bits"), [(1_000_000, 1 << 29), (0, 1 << 29), (0, 64)])
 def test_flags_are_exact_however_few_bits_there_are(spark, max_rows, max_bits):
     rows = [(7, {"a": "1"})] * 400 + [(i, None) for i in range(300)] + [(None, {})] * 2
